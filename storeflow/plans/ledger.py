@@ -55,3 +55,69 @@ def ledger_batch_job(spark: SparkSession, root: str, out_dir: str | None = None)
     ledger.history(replayed, _zone(spark)).write.mode("overwrite").parquet(f"{target}/statement")
     ledger.rejections(replayed).write.mode("overwrite").parquet(f"{target}/refusals")
     return spark.read.parquet(f"{target}/balances")
+
+
+# Reference SQL (DuckDB over the tables registered as views under their
+# names): the replay as a recursive walk over each account's requests.
+
+_WALK = """
+WITH RECURSIVE requests AS (
+  SELECT DISTINCT op_id, account_id, seq, ts, kind, amount FROM account_ops),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq, op_id) AS rn FROM requests),
+accounts AS (
+  SELECT account_id FROM bank_accounts UNION SELECT account_id FROM account_ops),
+start AS (
+  SELECT a.account_id, b.holder_name, CAST(coalesce(b.opening_balance, 0) AS DECIMAL(18,2)) AS opening_balance
+  FROM accounts a LEFT JOIN bank_accounts b ON a.account_id = b.account_id),
+walk(account_id, rn, balance, op_id, seq, ts, kind, amount, accepted, reason, before) AS (
+  SELECT account_id, CAST(0 AS BIGINT), CAST(opening_balance AS DECIMAL(28,2)), CAST(NULL AS BIGINT),
+         CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS VARCHAR), CAST(NULL AS DECIMAL(18,2)),
+         CAST(NULL AS BOOLEAN), CAST(NULL AS VARCHAR), CAST(NULL AS DECIMAL(28,2))
+  FROM start
+  UNION ALL
+  SELECT w.account_id, o.rn,
+         CASE WHEN o.kind = 'deposit' AND o.amount > 0 THEN w.balance + o.amount
+              WHEN o.kind = 'withdraw' AND o.amount > 0 AND o.amount <= w.balance THEN w.balance - o.amount
+              ELSE w.balance END,
+         o.op_id, o.seq, o.ts, o.kind, o.amount,
+         coalesce((o.kind = 'deposit' AND o.amount > 0)
+                  OR (o.kind = 'withdraw' AND o.amount > 0 AND o.amount <= w.balance), false),
+         CASE WHEN o.kind NOT IN ('deposit', 'withdraw') THEN 'invalid_kind'
+              WHEN o.amount IS NULL OR o.amount <= 0 THEN 'invalid_amount'
+              WHEN o.kind = 'withdraw' AND o.amount > w.balance THEN 'insufficient_funds' END,
+         w.balance
+  FROM walk w JOIN ordered o ON o.account_id = w.account_id AND o.rn = w.rn + 1)
+"""
+
+LEDGER_BALANCES_SQL = _WALK + """
+SELECT s.account_id, s.holder_name, s.opening_balance,
+       CAST(arg_max(w.balance, w.rn) AS DECIMAL(28,2)) AS closing_balance,
+       CAST(count(*) FILTER (WHERE w.accepted) AS BIGINT) AS accepted_ops,
+       CAST(count(*) FILTER (WHERE NOT w.accepted) AS BIGINT) AS refused_ops
+FROM start s JOIN walk w ON w.account_id = s.account_id
+GROUP BY s.account_id, s.holder_name, s.opening_balance
+"""
+
+LEDGER_STREAM_SQL = _WALK + """
+SELECT account_id, CAST(arg_max(balance, rn) AS DECIMAL(28,2)) AS closing_balance,
+       CAST(count(*) FILTER (WHERE accepted) AS BIGINT) AS accepted_ops,
+       CAST(count(*) FILTER (WHERE NOT accepted) AS BIGINT) AS refused_ops
+FROM walk WHERE account_id IN (SELECT account_id FROM account_ops)
+GROUP BY account_id
+"""
+
+LEDGER_DEPOSITS_SQL = _WALK + """
+SELECT account_id, op_id, seq, ts, amount, balance AS balance_after
+FROM walk WHERE accepted AND kind = 'deposit'
+"""
+
+LEDGER_WITHDRAWALS_SQL = _WALK + """
+SELECT account_id, op_id, seq, ts, amount, balance AS balance_after
+FROM walk WHERE accepted AND kind = 'withdraw'
+"""
+
+LEDGER_REJECTIONS_SQL = _WALK + """
+SELECT account_id, op_id, seq, kind, amount, before AS balance, reason
+FROM walk WHERE rn > 0 AND NOT accepted
+"""

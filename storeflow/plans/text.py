@@ -115,3 +115,113 @@ def plate_check_job(spark: SparkSession, root: str, out_dir: str | None = None)
     valid.write.mode("overwrite").parquet(f"{target}/valid")
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
     return stored.select("read_id", "camera_id", "read_at", "plate_upper", "valid", "plate_number", "region")
+
+
+# Reference SQL (DuckDB over the tables registered as views under their
+# names) stating what each query returns, for tests. DuckDB's \S also
+# matches a vertical tab, so the word class is spelled out.
+
+TEXT_LINE_COUNT_SQL = """
+SELECT file_id, CAST(length(body) - length(replace(body, chr(10), '')) AS BIGINT) AS lines FROM text_files
+"""
+
+TEXT_WORD_COUNT_SQL = """
+SELECT file_id, CAST(len(regexp_extract_all(body, '[^ \\t\\n\\x0B\\f\\r]+')) AS BIGINT) AS words FROM text_files
+"""
+
+TEXT_LETTER_COUNT_SQL = """
+SELECT file_id, CAST(len(regexp_extract_all(body, '[A-Za-z]')) AS BIGINT) AS letters FROM text_files
+"""
+
+_RECORD_LINES = """
+WITH split AS (
+  SELECT file_id,
+         CASE WHEN body = '' OR suffix(body, chr(10)) THEN string_split(body, chr(10))[1:-2]
+              ELSE string_split(body, chr(10)) END AS lines
+  FROM record_files),
+framed AS (
+  SELECT file_id, lines[len(lines)] AS sort_mode, lines[2:len(lines) - 1] AS records
+  FROM split WHERE len(lines) >= 3),
+numbered AS (
+  SELECT file_id, sort_mode, CAST(generate_subscripts(records, 1) AS INTEGER) AS line_no, unnest(records) AS line
+  FROM framed),
+fields AS (
+  SELECT file_id, line_no, line, sort_mode, regexp_extract_all(line, '[^ \\t]+') AS f FROM numbered),
+parsed AS (
+  SELECT file_id, line_no, sort_mode,
+         coalesce(f[1], '') AS first_name, coalesce(f[2], '') AS last_name,
+         coalesce(try_cast(nullif(regexp_extract(coalesce(f[3], ''), '^[0-9]+'), '') AS INTEGER), 0) AS day,
+         coalesce(try_cast(nullif(regexp_extract(coalesce(f[4], ''), '^[0-9]+'), '') AS INTEGER), 0) AS month,
+         coalesce(try_cast(nullif(regexp_extract(coalesce(f[5], ''), '^[0-9]+'), '') AS INTEGER), 0) AS year
+  FROM fields)
+"""
+
+FRAMED_TEXT_SCAN_SQL = _RECORD_LINES + "SELECT file_id, line_no, line, sort_mode FROM numbered"
+
+PARSE_RECORDS_SQL = _RECORD_LINES + "SELECT file_id, line_no, first_name, last_name, day, month, year FROM parsed"
+
+FORMAT_RECORDS_SQL = _RECORD_LINES + """
+SELECT file_id, line_no, printf('%s %s %d.%d.%d', first_name, last_name, day, month, year) AS text FROM parsed
+"""
+
+SORT_RECORDS_BY_DATE_SQL = _RECORD_LINES + """
+SELECT file_id,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY year, month, day, last_name, first_name, line_no) AS INTEGER)
+         AS position,
+       printf('%s %s %d.%d.%d', first_name, last_name, day, month, year) AS line
+FROM parsed
+"""
+
+SORT_RECORDS_BY_NAME_SQL = _RECORD_LINES + """
+SELECT file_id,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY last_name, first_name, year, month, day, line_no) AS INTEGER)
+         AS position,
+       printf('%s %s %d.%d.%d', first_name, last_name, day, month, year) AS line
+FROM parsed
+"""
+
+RECORD_SORT_JOB_SQL = _RECORD_LINES + """
+SELECT file_id,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY
+         CASE WHEN sort_mode = 'date' THEN year END, CASE WHEN sort_mode = 'date' THEN month END,
+         CASE WHEN sort_mode = 'date' THEN day END, last_name, first_name, year, month, day, line_no) AS INTEGER)
+         AS position,
+       printf('%s %s %d.%d.%d', first_name, last_name, day, month, year) AS line
+FROM parsed WHERE sort_mode IN ('date', 'name')
+"""
+
+TEXT_SINK_SQL = _RECORD_LINES + """
+SELECT r.path,
+       CAST(row_number() OVER (PARTITION BY p.file_id ORDER BY
+         CASE WHEN sort_mode = 'date' THEN year END, CASE WHEN sort_mode = 'date' THEN month END,
+         CASE WHEN sort_mode = 'date' THEN day END, last_name, first_name, year, month, day, line_no) AS INTEGER)
+         AS position,
+       printf('%s %s %d.%d.%d', first_name, last_name, day, month, year) AS line
+FROM parsed p JOIN record_files r ON r.file_id = p.file_id WHERE sort_mode IN ('date', 'name')
+"""
+
+_PLATE = "'^[АВЕКМНОРСТУХABEKMHOPCTYX]\\p{Nd}{3}[АВЕКМНОРСТУХABEKMHOPCTYX]{2}\\p{Nd}{1,3}'"
+
+VALIDATE_PLATES_SQL = """
+SELECT plate_text, count(*) AS reads, upper(plate_text) AS plate_upper,
+       coalesce(regexp_matches(upper(plate_text), """ + _PLATE + """), false) AS valid,
+       coalesce(regexp_full_match(upper(plate_text), """ + _PLATE[0] + _PLATE[2:] + """), false) AS strict_valid
+FROM plate_reads GROUP BY plate_text
+"""
+
+EXTRACT_PLATE_PARTS_SQL = """
+SELECT plate_text,
+       CASE WHEN regexp_matches(upper(plate_text), """ + _PLATE + """) THEN substr(upper(plate_text), 1, 6) END
+         AS plate_number,
+       CASE WHEN regexp_matches(upper(plate_text), """ + _PLATE + """) THEN substr(upper(plate_text), 7) END AS region
+FROM (SELECT DISTINCT plate_text FROM plate_reads)
+"""
+
+PLATE_CHECK_JOB_SQL = """
+SELECT DISTINCT read_id, camera_id, read_at, upper(plate_text) AS plate_upper,
+       coalesce(regexp_matches(upper(plate_text), """ + _PLATE + """), false) AS valid,
+       CASE WHEN regexp_matches(upper(plate_text), """ + _PLATE + """) THEN substr(upper(plate_text), 1, 6) END
+         AS plate_number,
+       CASE WHEN regexp_matches(upper(plate_text), """ + _PLATE + """) THEN substr(upper(plate_text), 7) END AS region
+FROM plate_reads
+"""
