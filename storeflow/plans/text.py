@@ -105,18 +105,25 @@ def extract_plate_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plate_check_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Checks every read once; writes valid reads and a quarantine of rejected reads."""
+    """Checks every read once; writes valid reads and a quarantine of rejected reads.
+
+    One write lays the checked reads out by validity: ``valid=true`` is the
+    table of valid reads with number and region, ``valid=false`` the
+    quarantine of rejected reads.
+    """
     target = out_dir or fresh_dir(spark, "plate_check")
     checked = plates.check_reads(read_table(spark, root, "plate_reads"))
-    checked.write.mode("overwrite").partitionBy("valid").parquet(f"{target}/checked")
-    stored = spark.read.parquet(f"{target}/checked")
-    valid = stored.where(F.col("valid"))
-    rejected = stored.where(~F.col("valid"))
-    valid.write.mode("overwrite").parquet(f"{target}/valid")
-    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    checked.write.mode("overwrite").partitionBy("valid").parquet(target)
+    stored = spark.read.schema(CHECKED_READS_SCHEMA).parquet(target)
     return stored.select("read_id", "camera_id", "read_at", "plate_upper", "valid", "plate_number", "region")
 
 
+CHECKED_READS_SCHEMA = (
+    "read_id bigint, camera_id int, read_at timestamp, plate_upper string, plate_number string, region string, "
+    "valid boolean"
+)
+
+
 # Reference SQL (DuckDB over the tables registered as views under their
 # names) stating what each query returns, for tests. DuckDB's \S also
 # matches a vertical tab, so the word class is spelled out.
@@ -225,3 +232,12 @@ SELECT DISTINCT read_id, camera_id, read_at, upper(plate_text) AS plate_upper,
        CASE WHEN regexp_matches(upper(plate_text), """ + _PLATE + """) THEN substr(upper(plate_text), 7) END AS region
 FROM plate_reads
 """
+
+TEXT_SCAN_SQL = """
+WITH split AS (
+  SELECT path,
+         CASE WHEN body = '' OR suffix(body, chr(10)) THEN string_split(body, chr(10))[1:-2]
+              ELSE string_split(body, chr(10)) END AS lines
+  FROM text_files)
+SELECT path, CAST(generate_subscripts(lines, 1) AS BIGINT) AS line_no, unnest(lines) AS line FROM split
+"""

@@ -17,7 +17,7 @@ from storeflow.sources.paths import relative_file_path
 
 def read_text_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as one row: ``path`` relative to ``root`` and ``body``."""
-    df = spark.read.option("recursiveFileLookup", True).option("wholetext", True).text(root)
+    df = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     return df.select(relative_file_path(root).alias("path"), F.col("value").alias("body"))
 
 
