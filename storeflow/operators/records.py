@@ -98,19 +98,35 @@ def sort_records_by_name(files: DataFrame) -> DataFrame:
     return sort_records(parse_records(files), NAME_ORDER)
 
 
+def _padded(c: str) -> Column:
+    """A non-negative date part as ten-digit text, so that text order is numeric order."""
+    return F.lpad(F.col(c).cast("string"), 10, "0")
+
+
+def mode_sort_key(mode: Column) -> Column:
+    """One array key that orders a record by its file's mode: date parts first, or names first."""
+    by_date = F.array(_padded("year"), _padded("month"), _padded("day"), F.col("last_name"), F.col("first_name"))
+    by_name = F.array(F.col("last_name"), F.col("first_name"), _padded("year"), _padded("month"), _padded("day"))
+    return F.when(mode == "date", by_date).otherwise(by_name)
+
+
 def sort_by_mode(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sorts each file by the mode its last line names; returns (sorted lines, rejected files).
 
-    The mode compares exactly (``Name`` or ``date `` are unknown). A file with
-    an unknown mode yields no records and one row in the rejected output with
-    its mode; it does not stop the others.
+    The mode compares exactly (``Name`` or ``date `` are unknown). Files of
+    both known modes are sorted in one distributed pass on a mode-dependent
+    key. A file with an unknown mode yields no records and one row in the
+    rejected output with its mode; it does not stop the others.
     """
-    records = parse_records(files)
-    by_date = sort_records(records.where(F.col("sort_mode") == "date"), DATE_ORDER)
-    by_name = sort_records(records.where(F.col("sort_mode") == "name"), NAME_ORDER)
+    records = parse_records(files).where(F.col("sort_mode").isin(*SORT_MODES))
+    keyed = records.select(
+        "file_id", "line_no", mode_sort_key(F.col("sort_mode")).alias("_key"), format_record().alias("line")
+    )
+    numbered = number_in_order(keyed, "file_id", ["_key", "line_no"], "position")
+    sorted_lines = numbered.select("file_id", F.col("position").cast("int").alias("position"), "line")
     lines = files.select("file_id", split_lines(F.col("body")).alias("_lines"))
-    modes = lines.select("file_id", F.element_at("_lines", -1).alias("sort_mode"), F.size("_lines").alias("n_lines"))
+    modes = lines.select("file_id", F.element_at("_lines", -1).alias("sort_mode"))
     rejected = modes.where(~F.coalesce(F.col("sort_mode").isin(*SORT_MODES), F.lit(False))).select(
         "file_id", "sort_mode", F.lit("unknown_sort_mode").alias("reason")
     )
-    return by_date.unionByName(by_name), rejected
+    return sorted_lines, rejected

@@ -66,32 +66,36 @@ def sort_records_by_name(spark: SparkSession, root: str) -> DataFrame:
     return records.sort_records_by_name(read_table(spark, root, "record_files"))
 
 
-def write_record_sort(files: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_record_sort(files: DataFrame, out_dir: str) -> DataFrame:
     """Sorts each file by its mode; writes one output text per accepted file and an error table.
 
-    Returns the folders of the sorted texts (one sub-folder per source path)
-    and of the rejected-file table.
+    The sorted lines are written once as a table (``lines``), which cuts the
+    lineage; the text outputs (``sorted``, one sub-folder per source path)
+    and the returned rows are read from it. Rejected files go to
+    ``rejected``.
     """
     sorted_lines, rejected = records.sort_by_mode(files)
-    with_path = sorted_lines.join(files.select("file_id", "path"), "file_id")
-    texts, errors = f"{out_dir}/sorted", f"{out_dir}/rejected"
-    write_ordered_lines(with_path, "path", "position", "line", texts)
-    rejected.join(files.select("file_id", "path"), "file_id").write.mode("overwrite").parquet(errors)
-    return texts, errors
+    paths = files.select("file_id", "path")
+    sorted_lines.join(paths, "file_id").write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines = files.sparkSession.read.parquet(f"{out_dir}/lines")
+    write_ordered_lines(lines, "path", "position", "line", f"{out_dir}/sorted")
+    rejected.join(paths, "file_id").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return lines
 
 
 def record_sort_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sorted record lines of every file with a known mode; also writes outputs and rejections."""
     files = read_table(spark, root, "record_files")
-    write_record_sort(files, out_dir or fresh_dir(spark, "record_sort"))
-    return records.sort_by_mode(files)[0]
+    lines = write_record_sort(files, out_dir or fresh_dir(spark, "record_sort"))
+    return lines.select("file_id", "position", "line")
 
 
 def text_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes each accepted record file's sorted lines as a text file and reads them back in order."""
     files = read_table(spark, root, "record_files")
-    texts, _ = write_record_sort(files, out_dir or fresh_dir(spark, "record_texts"))
-    return read_ordered_lines(spark, texts, "path")
+    target = out_dir or fresh_dir(spark, "record_texts")
+    write_record_sort(files, target)
+    return read_ordered_lines(spark, f"{target}/sorted", "path")
 
 
 def validate_plates(spark: SparkSession, root: str) -> DataFrame:
