@@ -121,3 +121,15 @@ LEDGER_REJECTIONS_SQL = _WALK + """
 SELECT account_id, op_id, seq, kind, amount, before AS balance, reason
 FROM walk WHERE rn > 0 AND NOT accepted
 """
+
+LEDGER_HISTORY_SQL = _WALK + """
+SELECT w.account_id, w.seq, w.op_id, w.kind, w.ts, w.amount, w.balance AS balance_after,
+       CASE WHEN w.kind = 'deposit'
+            THEN 'Deposit: ' || strftime(w.ts, '%Y/%m/%d %H:%M:%S') || ' - ' || CAST(w.amount AS VARCHAR)
+                 || ' added to account ' || coalesce(s.holder_name, '') || '. Balance: ' || CAST(w.balance AS VARCHAR)
+            ELSE 'Withdrawal: ' || strftime(w.ts, '%Y/%m/%d %H:%M:%S') || ' - ' || CAST(w.amount AS VARCHAR)
+                 || ' withdrawn from account ' || coalesce(s.holder_name, '') || '. Balance: ' || CAST(w.balance AS VARCHAR)
+       END AS line
+FROM walk w JOIN start s ON s.account_id = w.account_id
+WHERE w.accepted
+"""
