@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # fit becomes null instead of failing the job.
 _PARSE_DECIMAL = "decimal(38,10)"
 
+# A decimal number, with or without an exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def text_to_decimal(c: Column | str) -> Column:
     """The decimal number a text spells, surrounding blanks ignored; null when it is not one."""
@@ -23,17 +26,24 @@ def text_to_decimal(c: Column | str) -> Column:
 
 
 def text_to_money(c: Column | str) -> Column:
-    """Text price rounded half up to cents, as ``decimal(18,2)``; null when not a number."""
-    return F.round(text_to_decimal(c), 2).try_cast("decimal(18,2)")
+    """Text price rounded half up to cents, as ``decimal(18,2)``; null when not a number.
+
+    Digits after the third decimal can't change the result, so they are cut
+    off as text: parsing them would round once before the cents are rounded.
+    """
+    col = F.trim(F.col(c) if isinstance(c, str) else c)
+    cut = F.regexp_replace(col, r"^([+-]?[0-9]*\.[0-9]{3})[0-9]+\z", "$1")
+    return F.round(text_to_decimal(cut), 2).try_cast("decimal(18,2)")
 
 
 def text_to_int_truncated(c: Column | str) -> Column:
     """Integer part of the number a text spells, truncated toward zero.
 
-    Spark 4 refuses to cast ``'12.75'`` straight to int, so the text goes
-    through a decimal first; a value outside the 32-bit range is null.
+    The fraction is cut off as text, so no number of decimals rounds the value
+    up; a value outside the 32-bit range is null.
     """
-    return text_to_decimal(c).try_cast("int")
+    col = F.trim(F.col(c) if isinstance(c, str) else c)
+    return text_to_decimal(F.regexp_replace(col, r"^([+-]?[0-9]+)\.[0-9]*\z", "$1")).try_cast("int")
 
 
 def split_keep_empty(c: Column | str, separator: str = ",") -> Column:

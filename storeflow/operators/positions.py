@@ -3,9 +3,12 @@
 ``row_number()`` over a window partitioned by the group key puts every row
 of a group into one task; a group holding a large share of all rows would
 then run alone. Here the rows are range-partitioned on (group, order keys),
-so a large group spreads over many tasks; each task counts its rows per
-group, a tiny table of those counts gives every (group, task) its starting
-offset, and each row's position is its offset plus its index in the task.
+so a large group spreads over many tasks, and written once to the reliable
+checkpoint with their place in it. From that copy each task's rows are
+counted per group; the counts give every (group, task) its starting offset,
+and a row's position is its offset plus its index in the task. Counts and
+result must read the same copy: two range sorts of the same rows may cut
+them at different places.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def number_in_order(
     ordered = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_task", F.shiftright("_mid", _INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    )
+    ).checkpoint(eager=True)
     group_cols = [group] if group else []
     counts = ordered.groupBy(*group_cols, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

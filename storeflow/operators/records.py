@@ -116,7 +116,8 @@ def sort_by_mode(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     The mode compares exactly (``Name`` or ``date `` are unknown). Files of
     both known modes are sorted in one distributed pass on a mode-dependent
     key. A file with an unknown mode yields no records and one row in the
-    rejected output with its mode; it does not stop the others.
+    rejected output with its mode; it does not stop the others. An empty file
+    is rejected with a null mode.
     """
     records = parse_records(files).where(F.col("sort_mode").isin(*SORT_MODES))
     keyed = records.select(
@@ -125,7 +126,7 @@ def sort_by_mode(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbered = number_in_order(keyed, "file_id", ["_key", "line_no"], "position")
     sorted_lines = numbered.select("file_id", F.col("position").cast("int").alias("position"), "line")
     lines = files.select("file_id", split_lines(F.col("body")).alias("_lines"))
-    modes = lines.select("file_id", F.element_at("_lines", -1).alias("sort_mode"))
+    modes = lines.select("file_id", F.try_element_at("_lines", F.lit(-1)).alias("sort_mode"))
     rejected = modes.where(~F.coalesce(F.col("sort_mode").isin(*SORT_MODES), F.lit(False))).select(
         "file_id", "sort_mode", F.lit("unknown_sort_mode").alias("reason")
     )
