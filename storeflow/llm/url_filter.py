@@ -88,12 +88,14 @@ def segment_names(names: DataFrame) -> DataFrame:
         names.select("name", F.explode(starts).alias("at")).select("name", "at", F.explode(ends).alias("length"))
         .withColumn("word", F.expr("substring(name, at + 1, length)"))
     )
-    found = candidates.join(known.select(F.col("name").alias("word"), "sites"), "word")
+    # that a site has a name is no evidence that the name is one word
+    others = F.col("sites") - (F.col("name") == F.col("word")).cast("int")
+    found = candidates.join(known.select(F.col("name").alias("word"), "sites"), "word").withColumn("sites", others).where("sites > 0")
     # a short word is a likelier accident than a long one of the same count
     share = F.log(F.col("sites") / float(total)) - F.when(F.col("length") < 3, 4.0).otherwise(0.0)
     pieces = found.groupBy("name").agg(F.collect_list(F.struct("at", "length", share.alias("log_share"))).alias("pieces"))
     split = F.arrow_udf(_split_names, ArrayType(StringType()))
-    return pieces.select("name", split("name", "pieces").alias("words"))
+    return names.select("name").join(pieces, "name", "left").select("name", split("name", "pieces").alias("words"))
 
 
 def _names(text: Column) -> Column:
