@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeflow.llm.components import components
+from storeflow.llm.joins import sent_if_small
 from storeflow.llm.scratch import Scratch
 from storeflow.llm.words import mix, shingle_sets
 
@@ -145,7 +146,7 @@ def _link_block(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _candidate_groups(sets: DataFrame, bound: int) -> DataFrame:
+def _candidate_groups(sets: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
     """``(center, node)``: documents sharing a first-order prefix token, grouped by its smallest holder."""
     rows = sets.select("node", "spare", F.explode("tokens").alias("token"))
     held = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -154,7 +155,7 @@ def _candidate_groups(sets: DataFrame, bound: int) -> DataFrame:
     by_rarity = Window.partitionBy("node").orderBy(F.desc("pooled"), "holders", "token")
     # of the prefix's places, those not taken by tokens no other document holds
     places = F.col("spare") + F.count_if("pooled").over(Window.partitionBy("node"))
-    prefix = (
+    prefix = scratch.save(
         shared.withColumns({"place": F.row_number().over(by_rarity), "places": places})
         .where("not pooled or place <= places")
         .select("token", "node")
@@ -208,13 +209,13 @@ def similar_documents(
     filled = described.where("n_shingles > 0")
     holders = scratch.save(filled.groupBy("set_key").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
     keys = holders.select(F.col("set_key").alias("node"), F.col("first_id").alias("id"))
-    once = filled.join(keys, (filled.id.eqNullSafe(keys.id)) & (filled.set_key == keys.node)).select("node", "spare", "tokens")
-    groups = scratch.save(_candidate_groups(once.dropDuplicates(["node"]), bound))
+    once = filled.select(F.col("set_key").alias("node"), "spare", "tokens").dropDuplicates(["node"])
+    groups = scratch.save(_candidate_groups(once, bound, scratch))
 
     sizes = holders.select(F.col("set_key").alias("node"), "n_shingles")
     blocks = scratch.save(_blocks(groups, sizes))
-    wanted = blocks.select("node").distinct().join(keys, "node").withColumnRenamed("id", "wanted_id")
-    texts = source.join(wanted, source.id.eqNullSafe(wanted.wanted_id)).select("node", "text")
+    wanted = scratch.save(blocks.select("node").distinct().join(keys, "node").withColumnRenamed("id", "wanted_id"))
+    texts = source.join(sent_if_small(wanted), source.id.eqNullSafe(wanted.wanted_id)).select("node", "text")
     sets = texts.mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
     links = (
         blocks.join(sets, "node")
@@ -240,4 +241,5 @@ def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The rows of ``docs`` without their near copies: of each group of linked documents, the one with the smallest id stays."""
     groups = similar_documents(docs, id_col, text_col, shingle_words, percent)
     others = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("other_id"))
-    return docs.join(others, F.col(id_col) == F.col("other_id"), "left_anti")
+    others = Scratch(docs.sparkSession, "similar_documents").save(others)
+    return docs.join(sent_if_small(others), F.col(id_col) == F.col("other_id"), "left_anti")
