@@ -150,11 +150,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     kinds = {f.name: f.dataType.simpleString() for f in source.schema}
     return (
         source.join(sizes, "site")
-        .groupBy("site", F.pmod(F.xxhash64("id", "url"), F.col("groups")).alias("part"))
-        .applyInArrow(_extract_group, f"id {kinds['id']}, url {kinds['url']}, text string")
+        # one key of both, or all parts of a large site would stay in the task that joined the site
+        .groupBy(F.concat_ws(" ", F.pmod(F.xxhash64("id", "url"), F.col("groups")), "site"))
+        .applyInArrow(_extract, f"id {kinds['id']}, url {kinds['url']}, text string")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
     )
-
-
-def _extract_group(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    return _extract(table)
