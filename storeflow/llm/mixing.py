@@ -109,11 +109,12 @@ def mix_sources(
         rows.append((source, size, float(target), epochs, float(target - epochs * size)))
     kind = docs.schema[source_col].dataType.simpleString()
     shares = spark.createDataFrame(rows, f"mix_source {kind}, mix_source_size long, mix_target double, epochs int, rest double")
-    plan = shares.join(_cuts(sized, shares), F.col("mix_source").eqNullSafe(F.col("s")), "left").drop("s")
-    plan = plan.withColumnRenamed("mix_source", "planned_source")
-    last = (_random_key(id_col, seed) <= F.coalesce("cut", F.lit(-1))).cast("int")
+    cuts = dict(_cuts(sized, shares).collect())
+    planned = spark.createDataFrame([(*row[:4], cuts.get(row[0], -1)) for row in rows], f"planned_source {kind}, mix_source_size long, mix_target double, epochs int, cut long")
+    last = (_random_key(id_col, seed) <= F.col("cut")).cast("int")
     kept = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(plan, F.col(source_col).eqNullSafe(F.col("planned_source"))).select(
+    # one row per source, as built above, is small enough for every task
+    return docs.join(F.broadcast(planned), F.col(source_col).eqNullSafe(F.col("planned_source"))).select(
         *kept, _words(text_col).alias("mix_size"), "mix_source_size", "mix_target", (F.col("epochs") + last).alias("mix_copies")
     )
 
