@@ -218,7 +218,7 @@ def similar_documents(
     texts = source.join(sent_if_small(wanted), source.id.eqNullSafe(wanted.wanted_id)).select("node", "text")
     sets = texts.mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
     links = (
-        blocks.join(sets, "node")
+        sets.join(sent_if_small(blocks), "node")
         .groupBy("center", "left_block", "right_block")
         .applyInArrow(_link_block(percent), "node long, other long")
     )
