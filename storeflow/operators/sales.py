@@ -22,9 +22,9 @@ def exact_sum(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
 
 
-def most_frequent(c: str) -> Column:
-    """Most frequent non-null value; ties go to the smallest value in code-point order."""
-    return F.mode(c, deterministic=True)
+def most_frequent(c: str, count: str) -> Column:
+    """Most frequent non-null value among values with their counts; ties go to the smallest in code-point order."""
+    return F.min(F.when(F.col(c).isNotNull(), F.struct((-F.col(count)).alias("n"), F.col(c).alias("value"))))["value"]
 
 
 def _by_key(orders: DataFrame, key: Column | str, name: str, measure: str, alias: str) -> DataFrame:
@@ -34,7 +34,8 @@ def _by_key(orders: DataFrame, key: Column | str, name: str, measure: str, alias
 
 def preferred_payment(orders: DataFrame) -> DataFrame:
     """Most frequent payment method per customer, values compared as stored."""
-    return orders.groupBy("customer_id").agg(most_frequent("payment_method").alias("preferred_payment"))
+    counts = orders.groupBy("customer_id", "payment_method").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.groupBy("customer_id").agg(most_frequent("payment_method", "rows").alias("preferred_payment"))
 
 
 def customer_total_spend(orders: DataFrame) -> DataFrame:
@@ -50,14 +51,17 @@ def customer_addon_spend(orders: DataFrame) -> DataFrame:
 def customer_spend_summary(orders: DataFrame) -> DataFrame:
     """One profile row per customer: row count, preferred payment, total and add-on spend.
 
-    All four figures come from one aggregation, so the customer key is
-    shuffled once instead of once per figure.
+    The orders are read once and reduced to a row per customer and payment
+    method, from which all four figures follow.
     """
-    return orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        most_frequent("payment_method").alias("preferred_payment"),
-        exact_sum("total_price").alias("total_spend"),
-        exact_sum("addon_total").alias("addon_spend"),
+    by_method = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "payment_method").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_price").alias("total"), F.sum("addon_total").alias("addons")
+    )
+    return by_method.groupBy("customer_id").agg(
+        F.sum("rows").alias("order_rows"),
+        most_frequent("payment_method", "rows").alias("preferred_payment"),
+        exact_sum("total").alias("total_spend"),
+        exact_sum("addons").alias("addon_spend"),
     )
 
 
@@ -159,16 +163,36 @@ REPORTS = (
 )
 
 
-def sales_reports(orders: DataFrame, per_customer: DataFrame | None = None) -> dict[str, DataFrame]:
+def revenue_by_group(orders: DataFrame) -> DataFrame:
+    """The category and period reports from one reading of the orders: ``report, group_key, amount``."""
+    groups = {
+        "revenue_by_shipping": (F.col("shipping_type"), "total_price"),
+        "revenue_by_product": (F.col("product_type"), "total_price"),
+        "addon_revenue_monthly": (month_label("purchase_date"), "addon_total"),
+        "addon_revenue_quarterly": (quarter_label("purchase_date"), "addon_total"),
+    }
+    parts = F.explode(F.array(*[
+        F.struct(F.lit(report).alias("report"), key.alias("group_key"), F.col(measure).alias("amount"))
+        for report, (key, measure) in groups.items()
+    ]))
+    rows = orders.select(parts.alias("part")).select("part.*").where(F.col("group_key").isNotNull())
+    return rows.groupBy("report", "group_key").agg(exact_sum("amount").alias("amount"))
+
+
+def sales_reports(
+    orders: DataFrame, per_customer: DataFrame | None = None, by_group: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The seven reports in the common shape ``report, group_key, text_value, amount``.
 
-    The three per-customer reports share one aggregation over the customer
-    key (pass it as ``per_customer`` to reuse a materialized copy); the
-    category and period reports are small aggregates of their own.
+    The three per-customer reports share one aggregation, and so do the four
+    category and period reports. Pass them as ``per_customer`` and ``by_group``
+    to reuse stored copies.
     """
     money = "decimal(28,2)"
     if per_customer is None:
         per_customer = customer_spend_summary(orders)
+    if by_group is None:
+        by_group = revenue_by_group(orders)
     none_text = F.lit(None).cast("string")
     none_money = F.lit(None).cast(money)
 
@@ -180,19 +204,15 @@ def sales_reports(orders: DataFrame, per_customer: DataFrame | None = None) -> d
             amount.cast(money).alias("amount"),
         )
 
-    return {
+    reports = {
         "preferred_payment": shape(per_customer, "preferred_payment", "customer_id",
                                    F.col("preferred_payment"), none_money),
         "customer_total_spend": shape(per_customer, "customer_total_spend", "customer_id",
                                       none_text, F.col("total_spend")),
         "customer_addon_spend": shape(per_customer, "customer_addon_spend", "customer_id",
                                       none_text, F.col("addon_spend")),
-        "revenue_by_shipping": shape(revenue_by_shipping(orders), "revenue_by_shipping", "shipping_type",
-                                     none_text, F.col("revenue")),
-        "revenue_by_product": shape(revenue_by_product(orders), "revenue_by_product", "product_type",
-                                    none_text, F.col("revenue")),
-        "addon_revenue_monthly": shape(addon_revenue_monthly(orders), "addon_revenue_monthly", "month",
-                                       none_text, F.col("addon_revenue")),
-        "addon_revenue_quarterly": shape(addon_revenue_quarterly(orders), "addon_revenue_quarterly", "quarter",
-                                         none_text, F.col("addon_revenue")),
     }
+    for report in REPORTS:
+        if report not in reports:
+            reports[report] = shape(by_group.where(F.col("report") == report), report, "group_key", none_text, F.col("amount"))
+    return reports

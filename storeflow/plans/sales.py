@@ -95,15 +95,16 @@ def token_count(spark: SparkSession, root: str) -> DataFrame:
 def write_sales_reports(orders: DataFrame, out_dir: str) -> dict[str, str]:
     """Writes each of the seven reports as its own parquet table under ``out_dir``.
 
-    The per-customer figures are aggregated once and written as a staging
-    table, then the three per-customer tables are cut from that copy; earlier
-    report tables are replaced.
+    The orders are read twice: once for the figures per customer, once for those
+    per category and period. Both are stored, and the reports are cut from these
+    copies; earlier report tables are replaced.
     """
     base = out_dir.rstrip("/")
     spark = orders.sparkSession
     sales.customer_spend_summary(orders).write.mode("overwrite").parquet(f"{base}/_customer_summary")
-    per_customer = spark.read.parquet(f"{base}/_customer_summary")
-    reports = sales.sales_reports(orders, per_customer)
+    sales.revenue_by_group(orders).write.mode("overwrite").parquet(f"{base}/_group_revenue")
+    per_customer, by_group = (spark.read.parquet(f"{base}/{name}") for name in ("_customer_summary", "_group_revenue"))
+    reports = sales.sales_reports(orders, per_customer, by_group)
     paths = {}
     for name in sales.REPORTS:
         path = f"{base}/{name}"

@@ -26,3 +26,8 @@ def norm_value(v):
 
 def norm_rows(rows) -> list[tuple]:
     return sorted((tuple(norm_value(v) for v in r) for r in rows), key=repr)
+
+
+# an in-memory database: a local session is a single process, so its tasks can reach it
+DATABASE = "jdbc:derby:memory:storeflow_tests;create=true"
+DATABASE_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

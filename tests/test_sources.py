@@ -8,10 +8,12 @@ import os
 
 from storeflow.operators import films
 from storeflow.sources.csv import read_csv_as_text, read_film_exports, write_csv
-from storeflow.sources.roundtrips import avro_round_trip, csv_round_trip, embedded_database_url, jdbc_round_trip
+from storeflow.sources.roundtrips import avro_round_trip, csv_round_trip, jdbc_round_trip
 from storeflow.sources.tables import read_table
 from storeflow.sources.text import read_ordered_lines, text_scan, write_ordered_lines
 
+from .helpers import DATABASE, DATABASE_DRIVER
+
 
 def test_csv_keeps_blanks_quotes_breaks_and_empty_text(spark, scratch):
     rows = [(" lead", 'say "hi"', "a,b\nc", ""), (None, "trail ", "Null", None)]
@@ -31,8 +33,7 @@ def test_csv_sink_round_trip_of_accounts(spark, data_root, scratch):
 
 def test_jdbc_and_avro_round_trips(spark, data_root, scratch):
     accounts = read_table(spark, f"{data_root}/sf0.001", "bank_accounts")
-    back = jdbc_round_trip(accounts, embedded_database_url(), "ACCOUNTS", "account_id", 4,
-                           {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    back = jdbc_round_trip(accounts, DATABASE, "ACCOUNTS", "account_id", 4, DATABASE_DRIVER)
     assert back.rdd.getNumPartitions() == 4
     assert back.exceptAll(accounts).count() == 0 and accounts.exceptAll(back).count() == 0
     topic = read_table(spark, f"{data_root}/odd", "topic_messages")
