@@ -23,7 +23,7 @@ from storeflow.llm.words import mix
 SLOT_BITS = 18  # the table has 2**18 masks, 2 MB, whatever the size of the corpus
 PROBES = 3
 GRAM_SIZES = (2, 3, 4)
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 16  # of a long text, looked up at once
 _SPACE = 32
 
 
