@@ -70,29 +70,35 @@ def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
     return {"offsets": offsets, "owner": owner, "merged": merges}
 
 
+def _word_list(part: pa.RecordBatch, first_tokens: np.ndarray) -> pa.RecordBatch:
+    """One row for all documents of ``part``: distinct words as byte tokens, documents as word numbers."""
+    words = part.column(1).flatten().dictionary_encode()
+    if isinstance(words, pa.ChunkedArray):
+        words = words.combine_chunks()
+    distinct = words.dictionary.cast(pa.large_binary())
+    _, ends, data = distinct.buffers()
+    ends = np.frombuffer(ends, np.int64)[: len(distinct) + 1]
+    raw = np.frombuffer(data, np.uint8)[: ends[-1]] if data else np.zeros(0, np.uint8)
+    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first_tokens[raw]))
+    lengths = np.asarray(part.column(1).value_lengths())
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+    numbers = pa.ListArray.from_arrays(offsets, words.indices.cast(pa.int32()))
+    docs = pa.StructArray.from_arrays([part.column(0), numbers], ["id", "words"])
+    row = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (lists, docs)]
+    return pa.RecordBatch.from_arrays(row, ["words", "docs"])
+
+
 def _list_words(first_tokens: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn a batch of (document, words) into one row: distinct words as byte tokens, documents as word numbers."""
+    """Turn each batch of (document, words) into one row per ``BATCH_BYTES`` of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.asarray(batch.column(2))
-            group = np.cumsum(sizes) // BATCH_BYTES
+            group = np.cumsum(np.asarray(batch.column(2))) // BATCH_BYTES
             for lo, hi in zip(*_edges(group), strict=True):
-                part = batch.slice(lo, hi - lo)
-                words = part.column(1).flatten().dictionary_encode()
-                if isinstance(words, pa.ChunkedArray):
-                    words = words.combine_chunks()
-                distinct = words.dictionary.cast(pa.large_binary())
-                _, ends, data = distinct.buffers()
-                ends = np.frombuffer(ends, np.int64)[: len(distinct) + 1]
-                raw = np.frombuffer(data, np.uint8)[: ends[-1]] if data else np.zeros(0, np.uint8)
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first_tokens[raw]))
-                lengths = np.asarray(part.column(1).value_lengths())
-                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-                numbers = pa.ListArray.from_arrays(offsets, words.indices.cast(pa.int32()))
-                docs = pa.StructArray.from_arrays([part.column(0), numbers], ["id", "words"])
-                row = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (lists, docs)]
-                yield pa.RecordBatch.from_arrays(row, ["words", "docs"])
+                yield _word_list(batch.slice(lo, hi - lo), first_tokens)
+            # the next batch is read while this frame waits: hold nothing of the last one
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return run
 
