@@ -18,6 +18,7 @@ from storeflow.llm.scratch import Scratch
 from storeflow.llm.similar_sets import drop_similar_documents
 from storeflow.sources.tables import table_path
 
+SPLIT_TEXTS = 1_000  # texts that a task holds split into words; Spark's own 10,000 take hundreds of megabytes
 LEAST_SUPPORT = 0.2  # share of its n-grams that a text must have in common with its language
 
 
@@ -46,7 +47,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts: ``doc_id`` and ``token_ids``."""
+    """Encode the texts: ``doc_id`` and ``token_ids``. The session keeps the smaller Arrow batches set here."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", SPLIT_TEXTS)
     return encode_documents(docs, read_ranks(rank_file()))
 
 

@@ -70,35 +70,51 @@ def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
     return {"offsets": offsets, "owner": owner, "merged": merges}
 
 
-def _word_list(part: pa.RecordBatch, first_tokens: np.ndarray) -> pa.RecordBatch:
-    """One row for all documents of ``part``: distinct words as byte tokens, documents as word numbers."""
-    words = part.column(1).flatten().dictionary_encode()
-    if isinstance(words, pa.ChunkedArray):
-        words = words.combine_chunks()
+def _word_list(ids: pa.ChunkedArray, words: pa.ChunkedArray, sizes: np.ndarray, first_tokens: np.ndarray) -> pa.RecordBatch:
+    """One row for many documents: distinct words as byte tokens, documents as word numbers."""
+    words = words.unify_dictionaries().combine_chunks()
     distinct = words.dictionary.cast(pa.large_binary())
     _, ends, data = distinct.buffers()
     ends = np.frombuffer(ends, np.int64)[: len(distinct) + 1]
     raw = np.frombuffer(data, np.uint8)[: ends[-1]] if data else np.zeros(0, np.uint8)
     lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first_tokens[raw]))
-    lengths = np.asarray(part.column(1).value_lengths())
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
     numbers = pa.ListArray.from_arrays(offsets, words.indices.cast(pa.int32()))
-    docs = pa.StructArray.from_arrays([part.column(0), numbers], ["id", "words"])
+    docs = pa.StructArray.from_arrays([ids.combine_chunks(), numbers], ["id", "words"])
     row = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (lists, docs)]
     return pa.RecordBatch.from_arrays(row, ["words", "docs"])
 
 
 def _list_words(first_tokens: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn each batch of (document, words) into one row per ``BATCH_BYTES`` of text."""
+    """Gather (document, words) into one row per ``BATCH_BYTES`` of text, however small the batches are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, words, sizes, held = [], [], [], 0
+
+        def gathered() -> pa.RecordBatch:
+            row = _word_list(pa.chunked_array(ids), pa.chunked_array(words), np.concatenate(sizes), first_tokens)
+            for kept in (ids, words, sizes):
+                kept.clear()
+            return row
+
         for batch in batches:
             group = np.cumsum(np.asarray(batch.column(2))) // BATCH_BYTES
             for lo, hi in zip(*_edges(group), strict=True):
-                yield _word_list(batch.slice(lo, hi - lo), first_tokens)
+                part = batch.slice(lo, hi - lo)
+                size = int(np.asarray(part.column(2)).sum())
+                if ids and held + size > BATCH_BYTES:
+                    yield gathered()
+                    held = 0
+                # numbers and distinct words: a fraction of the words themselves; ids are copied out of the batch
+                ids.append(pa.concat_arrays([part.column(0), part.column(0).slice(0, 0)]))
+                words.append(part.column(1).flatten().dictionary_encode())
+                sizes.append(np.array(part.column(1).value_lengths()))
+                held += size
             # the next batch is read while this frame waits: hold nothing of the last one
-            del batch
+            batch = part = None
             pa.default_memory_pool().release_unused()
+        if ids:
+            yield gathered()
 
     return run
 
@@ -178,7 +194,8 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id
     without special tokens. A null or empty text gives an empty array. Rows are
     independent: repeated and null ids are returned as they are, other columns are
     ignored, and an empty table gives an empty result. The time for one word grows
-    with the square of its length; the time for a text with its length.
+    with the square of its length; the time for a text with its length. A task holds
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` split texts at once: lower it for long texts.
     """
     spark = docs.sparkSession
     rank = {t: i for i, t in enumerate(tokens)}
