@@ -15,11 +15,13 @@ from storeflow.functions.columns import ASCII_LETTER_PATTERN, WORD_PATTERN, coun
 
 
 def letters(body: Column) -> Column:
-    return F.regexp_count(body, F.lit(ASCII_LETTER_PATTERN)).cast("long")
+    return (F.length(body) - F.length(F.regexp_replace(body, ASCII_LETTER_PATTERN, ""))).cast("long")
 
 
 def words(body: Column) -> Column:
-    return F.regexp_count(body, F.lit(WORD_PATTERN)).cast("long")
+    """One mark a word, counted without the white space between: no array of all words."""
+    marked = F.regexp_replace(body, WORD_PATTERN, "x")
+    return F.length(F.translate(marked, " \t\n\v\f\r", "")).cast("long")
 
 
 def line_feeds(body: Column) -> Column:
