@@ -2,17 +2,20 @@
 
 Pages of one site are filled in from one template. Blocks of text that occur
 equally often on every page share an occurrence vector and form an equivalence
-class; a class whose members keep one order on all pages, and nest with the
-classes before it, belongs to the template. What remains are the slots that
-the site fills with content, less those in menus, adverts and other furniture.
+class. A class that recurs on all pages belongs to the template, as far as its members keep one order and one slot of the classes
+around them. What remains are the slots that the site fills with content, less
+those in menus, adverts and other furniture; article and main elements tell which
+of these slots hold the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +25,7 @@ from storeflow.llm.url_filter import url_parts
 
 PAGES_TOGETHER = 64  # pages of a site whose template is deduced at once
 LEAST_PAGES = 4  # different pages that a template needs as evidence
+PARAGRAPH = 200  # characters from which a block is a paragraph of prose
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -96,35 +100,75 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _in_order(members: list[Block], places: dict[Block, int]) -> list[Block]:
+    """The longest run of ``members`` that the page holds in the same order."""
+    ends: list[int] = []  # the smallest last place of a run of each length
+    last: list[int] = []
+    before = [-1] * len(members)
+    for i, block in enumerate(members):
+        at = bisect_left(ends, places[block])
+        before[i] = last[at - 1] if at else -1
+        ends[at : at + 1] = [places[block]]
+        last[at : at + 1] = [i]
+    run, i = [], last[-1] if last else -1
+    while i >= 0:
+        run.append(members[i])
+        i = before[i]
+    return run[::-1]
+
+
+def _valid_members(members: list[Block], pages: list[dict[Block, int]], template: set[Block]) -> list[Block]:
+    """Members that keep one order on all these pages and one slot of the template around them."""
+    around = [b for b in pages[0] if b in template and all(b in p for p in pages)]
+    slots = [sorted(p[b] for b in around) for p in pages]
+    members = [b for b in members if len({bisect_left(s, p[b]) for s, p in zip(slots, pages, strict=True)}) == 1]
+    members.sort(key=pages[0].__getitem__)
+    for page in pages[1:]:
+        members = _in_order(members, page)
+    return members
+
+
+def _surplus(page: list[Block], recurring: set[Block]) -> tuple[int, int]:
+    """How much more text the page shares than it has of its own: text of articles, and paragraphs elsewhere."""
+    own = sum(len(b.text) for b in page if b not in recurring)
+    shared = [b for b in page if b in recurring]
+    return sum(len(b.text) for b in shared if b.in_content) - own, sum(len(b.text) for b in shared if not b.in_content and len(b.text) >= PARAGRAPH) - own
+
+
 def template_blocks(pages: list[list[Block]]) -> set[Block]:
     """Blocks of text that belong to the template of these pages."""
     different = list({tuple(p): p for p in pages}.values())
     if len(different) < LEAST_PAGES:
         return set()
-    seen: dict[Block, list[int]] = defaultdict(lambda: [0] * len(different))
+    seen: dict[Block, list[tuple[int, int]]] = defaultdict(list)
     for i, page in enumerate(different):
         for block, n in Counter(page).items():
-            seen[block][i] = n
-    classes: dict[tuple[int, ...], list[Block]] = defaultdict(list)
+            seen[block].append((i, n))
+    classes: dict[tuple[tuple[int, int], ...], list[Block]] = defaultdict(list)
     for block, vector in seen.items():
-        classes[tuple(vector)].append(block)
+        if len(vector) == len(different):
+            classes[tuple(vector)].append(block)
+    places = [{b: i for i, b in enumerate(dict.fromkeys(p))} for p in different]
+    recurring = {b for members in classes.values() for b in members}
+    surplus = [_surplus(p, recurring) for p in different]
     template: set[Block] = set()
-    for vector, members in sorted(classes.items(), key=lambda x: sum(x[0])):
-        if min(vector) == 0:
-            continue
-        # valid: the class keeps one order on every page, also among the classes accepted before
-        wanted = template.union(members)
-        orders = {tuple(dict.fromkeys(b for b in page if b in wanted)) for page in different}
-        if len(orders) == 1:
-            template = wanted
+    for vector, members in sorted(classes.items(), key=lambda x: (-len(x[0]), sum(n for _, n in x[0]))):
+        holders = [places[i] for i, _ in vector]
+        # pages that share more than they differ in are copies of one text, which is no template
+        copied_inside, copied_outside = (median(surplus[i][k] for i, _ in vector) > 0 for k in (0, 1))
+        members = [b for b in members if not (copied_inside if b.in_content else copied_outside)]
+        template.update(_valid_members(members, holders, template))
     return template
 
 
 def main_text(blocks: list[Block], template: set[Block]) -> str:
-    """Join what fills the template's slots; a page that marks its article keeps the whole article and nothing else."""
-    if any(b.in_content for b in blocks):
-        return " ".join(b.text for b in blocks if b.in_content)
-    return " ".join(b.text for b in blocks if b not in template)
+    """Join what fills the template's slots: those in articles if they hold most of that text, else all."""
+    slots = [b for b in blocks if b not in template]
+    marked = [b for b in slots if b.in_content]
+    # short articles beside a longer text are teasers
+    if 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in slots):
+        slots = marked
+    return " ".join(b.text for b in slots)
 
 
 def _extract(table: pa.Table) -> pa.Table:
@@ -139,9 +183,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     ``text`` joins the blocks of main text with single blanks. It leaves out menus,
     page headers, footers, sidebars, notices, adverts, forms, reader comments,
-    scripts and styles, and text that a site's template repeats on every page. A
-    page with an ``article`` or ``main`` element keeps all of that element's own
-    text. Null or empty html gives an empty text. Every row is returned once, repeated
+    scripts and styles, and text that a site's template repeats, inside articles too.
+    Where ``article`` or ``main`` elements hold at least half of what is left, only
+    their text is kept. Null or empty html gives an empty text. Every row is returned once, repeated
     rows and null ids and urls included; other columns are ignored. Large
     sites are dealt into groups of about 64 pages.
     """

@@ -55,6 +55,26 @@ def test_repeated_text_of_a_site_belongs_to_its_template(spark):
     assert {r.page_id: r.text for r in got.collect()} == {i: f"Story {i} of many" for i in range(8)}
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://s.net/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_repeated_text_inside_articles_belongs_to_the_template(spark):
+    page = "<div>Our site</div><article><p>Read our letter every week</p><p>{}</p><p>See also the archive</p></article>"
+    stories = [f"Story {i} of many, which is longer than the lines around it that all have in common." for i in range(8)]
+    assert texts_of(spark, [page.format(s) for s in stories]) == stories
+    # copies of one text under different dates are no template
+    copied = "A long paragraph that several pages have in common. " * 5
+    assert all(copied.strip() in t for t in texts_of(spark, [f"<article><p>Day {i}</p><p>{copied}</p></article>" for i in range(8)]))
+
+
+def test_text_outside_of_teaser_articles_is_kept(spark):
+    page = "<div><p>The whole story number {0} is told here at length.</p></div><article>Next {0}</article><article>Last {0}</article>"
+    for i, text in enumerate(texts_of(spark, [page.format(i) for i in range(6)])):
+        assert f"The whole story number {i} is told here at length." in text
+
+
 def test_neighbours_of_clustered_vectors(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 32)) * 3
