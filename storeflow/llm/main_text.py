@@ -1,8 +1,9 @@
 """Extract the main text of web pages by deducing each site's template.
 
-Pages of one site are filled in from one template. Blocks of text that occur
-equally often on every page share an occurrence vector and form an equivalence
-class. A class that recurs on all pages belongs to the template, as far as its members keep one order and one slot of the classes
+Pages of one site are filled in from one template, or from one for each layout.
+Blocks of text that occur equally often on the same pages share an occurrence
+vector and form an equivalence class. A class that recurs on enough pages belongs
+to the template, as far as its members keep one order and one slot of the classes
 around them. What remains are the slots that the site fills with content, less
 those in menus, adverts and other furniture; article and main elements tell which
 of these slots hold the main text.
@@ -25,6 +26,8 @@ from storeflow.llm.url_filter import url_parts
 
 PAGES_TOGETHER = 64  # pages of a site whose template is deduced at once
 LEAST_PAGES = 4  # different pages that a template needs as evidence
+LEAST_SHARE = 0.1  # share of the pages on which a class of blocks must recur
+LEAST_WORDS = 3  # words of a class that recurs on fewer than half of the pages
 PARAGRAPH = 200  # characters from which a block is a paragraph of prose
 
 _PIECE = re.compile(
@@ -136,17 +139,18 @@ def _surplus(page: list[Block], recurring: set[Block]) -> tuple[int, int]:
 
 
 def template_blocks(pages: list[list[Block]]) -> set[Block]:
-    """Blocks of text that belong to the template of these pages."""
-    different = list({tuple(p): p for p in pages}.values())
+    """Blocks of text that belong to the template of these pages, or to that of one of their layouts."""
+    different = list({tuple(p): p for p in pages if p}.values())
     if len(different) < LEAST_PAGES:
         return set()
     seen: dict[Block, list[tuple[int, int]]] = defaultdict(list)
     for i, page in enumerate(different):
         for block, n in Counter(page).items():
             seen[block].append((i, n))
+    enough = max(LEAST_PAGES, len(different) * LEAST_SHARE)
     classes: dict[tuple[tuple[int, int], ...], list[Block]] = defaultdict(list)
     for block, vector in seen.items():
-        if len(vector) == len(different):
+        if len(vector) >= enough:
             classes[tuple(vector)].append(block)
     places = [{b: i for i, b in enumerate(dict.fromkeys(p))} for p in different]
     recurring = {b for members in classes.values() for b in members}
@@ -154,6 +158,9 @@ def template_blocks(pages: list[list[Block]]) -> set[Block]:
     template: set[Block] = set()
     for vector, members in sorted(classes.items(), key=lambda x: (-len(x[0]), sum(n for _, n in x[0]))):
         holders = [places[i] for i, _ in vector]
+        # a word or two may recur on some pages by chance
+        if 2 * len(vector) < len(different) and sum(len(b.text.split()) for b in members) < LEAST_WORDS:
+            continue
         # pages that share more than they differ in are copies of one text, which is no template
         copied_inside, copied_outside = (median(surplus[i][k] for i, _ in vector) > 0 for k in (0, 1))
         members = [b for b in members if not (copied_inside if b.in_content else copied_outside)]

@@ -75,6 +75,13 @@ def test_text_outside_of_teaser_articles_is_kept(spark):
         assert f"The whole story number {i} is told here at length." in text
 
 
+def test_template_is_found_beside_empty_pages_and_other_layouts(spark):
+    one = [f"<div>Our site</div><div>Story {i} of many</div><div>All rights kept</div>" for i in range(12)]
+    two = [f"<p>Picture pages</p><p>Picture {i} of all</p><p>Ask before you copy</p>" for i in range(5)]
+    got = texts_of(spark, [*one, *two, None, "", "<script>1</script>"])
+    assert got == [f"Story {i} of many" for i in range(12)] + [f"Picture {i} of all" for i in range(5)] + [""] * 3
+
+
 def test_neighbours_of_clustered_vectors(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 32)) * 3
