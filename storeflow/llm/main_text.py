@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.joins import sent_if_small
+from storeflow.llm.scratch import Scratch
 from storeflow.llm.url_filter import url_parts
 
 PAGES_TOGETHER = 64  # pages of a site whose template is deduced at once
@@ -40,10 +42,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE = frozenset("nav aside footer form head menu dialog button select iframe object svg".split())
 _CONTENT = frozenset(("article", "main"))
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# Words in a class, id or role that mark furniture.
+# Whole class names, ids and roles that mark furniture; names of a layout such as no-sidebar don't.
 _FURNITURE_LABEL = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|footer|menu|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?<!\S)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|user|reader|post|article|related|cookies?|ad|google|social|email|sticky)[_-])*"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|footer|menu|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|block|body|box|buttons?|container|content|form|inner|items?|links?|lists?|section|signup|slot|unit|wrap|wrapper|articles|posts|stories|\d+))*(?!\S)",
     re.I,
 )
 
@@ -58,9 +62,25 @@ class Block:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's text blocks outside furniture, in order, character references decoded and white space made single."""
+    """The page's text blocks outside furniture, in order, character references decoded and white space made single.
+
+    An element around the page's article is no furniture, whatever its label.
+    """
+    blocks, around = _blocks_outside(page, frozenset())
+    if around:
+        more, _ = _blocks_outside(page, around)
+        seen, found = (sum(len(b.text) for b in x if b.in_content) for x in (blocks, more))
+        # less text than in the articles already seen: teasers in a sidebar
+        if found >= 2 * seen:
+            return more
+    return blocks
+
+
+def _blocks_outside(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
+    """Text blocks outside furniture, and where the furniture that holds an article begins; ``wrappers`` begin no furniture."""
     blocks: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, furniture, content
+    around: set[int] = set()
+    open_: list[tuple[str, bool, bool, int]] = []  # name, furniture, content, place
     held: list[str] = []
 
     def flush() -> None:
@@ -93,14 +113,22 @@ def text_blocks(page: str) -> list[Block]:
             content = name in _CONTENT
             label = " ".join(next(filter(None, m), "") for m in _LABEL.findall(piece[4])) if piece[4] else ""
             inside = any(x[2] for x in open_)
-            furniture = name in _FURNITURE or (name == "header" and not inside) or bool(label and not content and _FURNITURE_LABEL.search(label))
+            labelled = bool(label and _FURNITURE_LABEL.search(label))
+            furniture = name in _FURNITURE or (name == "header" and not inside) or (labelled and not content)
+            if name in ("html", "body") or piece.start() in wrappers:
+                furniture = False
             if furniture and not hidden:
                 flush()
-            open_.append((name, furniture, content))
+            if hidden and content and not labelled:
+                holders = [x for x in open_ if x[1]]
+                # an article in a nav or aside is a teaser
+                if name == "main" or all(x[0] == "form" or x[0] not in _FURNITURE for x in holders):
+                    around.update(x[3] for x in holders)
+            open_.append((name, furniture, content, piece.start()))
     if not any(x[1] for x in open_):
         held.append(page[at:])
     flush()
-    return blocks
+    return blocks, frozenset(around)
 
 
 def _in_order(members: list[Block], places: dict[Block, int]) -> list[Block]:
@@ -194,15 +222,18 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Where ``article`` or ``main`` elements hold at least half of what is left, only
     their text is kept. Null or empty html gives an empty text. Every row is returned once, repeated
     rows and null ids and urls included; other columns are ignored. Large
-    sites are dealt into groups of about 64 pages.
+    sites are dealt into groups of about 64 pages. A table of these sites goes to
+    the folder named by ``spark.checkpoint.dir``.
     """
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), url_parts(F.col(url_col))[0].alias("site"))
-    sizes = source.groupBy("site").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("groups"))
+    sizes = source.groupBy("site").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("groups")).where("groups > 1")
+    # sent to every task, so that the pages themselves are dealt out only once
+    large = sent_if_small(Scratch(pages.sparkSession, "extract_main_text").save(sizes))
     kinds = {f.name: f.dataType.simpleString() for f in source.schema}
     return (
-        source.join(sizes, "site")
+        source.join(large, "site", "left")
         # one key of both, or all parts of a large site would stay in the task that joined the site
-        .groupBy(F.concat_ws(" ", F.pmod(F.xxhash64("id", "url"), F.col("groups")), "site"))
+        .groupBy(F.concat_ws(" ", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))), "site"))
         .applyInArrow(_extract, f"id {kinds['id']}, url {kinds['url']}, text string")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
     )

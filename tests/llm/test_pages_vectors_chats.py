@@ -82,6 +82,16 @@ def test_template_is_found_beside_empty_pages_and_other_layouts(spark):
     assert got == [f"Story {i} of many" for i in range(12)] + [f"Picture {i} of all" for i in range(5)] + [""] * 3
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article>The story</article></body>', '<body class="sidebar"><p>The story</p></body>',
+    '<div class="has-sidebar with-banner open-comments"><p>The story</p></div><div class="site-footer">Foot</div>',
+    '<div class="widget"><article>The story</article><div class="ad">Buy</div></div>', '<form id="page"><main>The story</main></form>',
+    '<article>The story</article><div class="related-posts"><article>Other</article></div>',
+])
+def test_names_of_a_layout_hide_no_article(spark, page):
+    assert texts_of(spark, [page]) == ["The story"]
+
+
 def test_neighbours_of_clustered_vectors(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 32)) * 3
