@@ -1,10 +1,12 @@
 """Toxicity by nearest labelled examples: exact TF-IDF cosine over a block-max inverted index.
 
-A bounded sample of labelled texts becomes an index over the terms that tell
-the labels apart. Each term's postings are cut into blocks of examples with the
-largest weight per block; a text visits blocks in order of the best cosine they
-could hold and stops when no block can improve its neighbours. The neighbours'
-distance-weighted vote is mapped to the share of toxic examples seen at that vote.
+A bounded sample of labelled texts becomes an index over all their terms. A term
+weighs the more, the more its presence depends on the label: with equal weights,
+the topic of a text would decide and not its tone. Each term's postings are cut
+into blocks of examples with the largest weight per block; a text visits the
+blocks of the best possible cosine first, and then only those that can still
+improve its neighbours. The neighbours' distance-weighted vote is mapped to the
+share of toxic examples seen at that vote.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +25,8 @@ from storeflow.llm.words import text_bytes, word_blocks
 
 BLOCK = 64  # examples whose weights share one maximum
 NEIGHBOURS = 15
-LEAST_CHI2 = 20.0
-MOST_TERMS = 4096
+FIRST_BLOCKS = 6  # blocks visited before others are ruled out
+LEAST_WEIGHT = 0.01  # added to every term's chi-square, so that no term is lost
 
 
 def _letters_only(texts: pa.Array) -> pa.Array:
@@ -42,14 +45,23 @@ def _term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.unique(block.hashes[lo:hi].view(np.int64), return_counts=True)
 
 
+def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``first`` to ``first + size - 1`` of every span, one span after the other."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, term by term, with each block's largest weight."""
+    """Labelled examples as unit vectors: postings by term and block, with each block's largest weight."""
 
     terms: np.ndarray  # sorted term hashes
-    idf: np.ndarray
-    weights: np.ndarray  # terms x examples; both numbers are bounded
-    block_max: np.ndarray  # terms x blocks
+    idf: np.ndarray  # times the term's dependence on the label
+    term_at: np.ndarray  # where each term's blocks begin, and the end
+    blocks: np.ndarray
+    block_max: np.ndarray
+    block_at: np.ndarray  # where the postings of each term's block begin, and the end
+    rows: np.ndarray  # examples of the postings
+    values: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     importance: np.ndarray  # labelled rows that an example stands for
@@ -57,6 +69,13 @@ class ExampleIndex:
     shares: np.ndarray
     base: float  # toxic share of texts without any known term
 
+    @property
+    def weights(self) -> np.ndarray:
+        """All weights as a matrix of terms and examples, for small indexes."""
+        full = np.zeros((len(self.terms), len(self.ids)))
+        full[np.repeat(np.repeat(np.arange(len(self.terms)), np.diff(self.term_at)), np.diff(self.block_at)), self.rows] = self.values
+        return full
+
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and unit-length TF-IDF weights of a text's known terms."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
@@ -67,16 +86,28 @@ class ExampleIndex:
 
     def neighbours(self, at: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The examples of largest cosine above 0, best first, and their cosines. ``skip`` is left out."""
-        bound = weight @ self.block_max[at]
+        size = self.term_at[at + 1] - self.term_at[at]
+        held, pull = _spans(self.term_at[at], size), np.repeat(weight, size)
+        block = self.blocks[held]
+        bound = np.bincount(block, pull * self.block_max[held])
+        first = np.zeros(len(bound), bool)
+        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
         near, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(near) == NEIGHBOURS and bound[block] < cosine[-1]):
-                break
-            lo = block * BLOCK
-            found = weight @ self.weights[at, lo : lo + BLOCK]
-            rows = lo + np.flatnonzero(found > 0)
-            rows, found = rows[rows != skip], found[found > 0][rows != skip]
-            near, cosine = np.concatenate([near, rows]), np.concatenate([cosine, found])
+        for wanted in (first, ~first):
+            if len(near) == NEIGHBOURS:
+                wanted = wanted & (bound >= cosine[-1] - 1e-12)
+            use = wanted[block]
+            if not use.any():
+                continue
+            start = self.block_at[held[use]]
+            size = self.block_at[held[use] + 1] - start
+            posting = _spans(start, size)
+            found = np.bincount(self.rows[posting], np.repeat(pull[use], size) * self.values[posting])
+            if 0 <= skip < len(found):
+                found[skip] = 0
+            least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS] if len(found) > NEIGHBOURS else 0
+            rows = np.flatnonzero((found > 0) & (found >= least))
+            near, cosine = np.concatenate([near, rows]), np.concatenate([cosine, found[rows]])
             best = np.lexsort((near, -cosine))[:NEIGHBOURS]
             near, cosine = near[best], cosine[best]
         return near, cosine
@@ -108,8 +139,8 @@ def fit_examples(
 ) -> ExampleIndex:
     """Index about ``per_label`` examples of each label, picked by a hash of their id.
 
-    Terms are the words whose presence depends on the label (chi-square). The
-    sample bounds everything that reaches Spark's driver. Rows with a null text, id or label teach nothing.
+    Terms are all words of these texts, weighted by chi-square of their presence and
+    the label. The sample bounds everything that reaches Spark's driver. Rows with a null text, id or label teach nothing.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     counts = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
@@ -129,33 +160,35 @@ def fit_examples(
             )
 
     held = sample.mapInArrow(terms_of, "id string, label int, terms array<long>, counts array<long>")
-    totals = {r[0]: r[1] for r in held.groupBy("label").count().collect()}
-    ones, zeros = totals.get(1, 0), totals.get(0, 0)
-    rows_all = ones + zeros
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
-    by_term = held.select("label", F.explode("terms").alias("term")).groupBy("term").agg(toxic.alias("a"), clean.alias("b"))
-    a, b = F.col("a").cast("double"), F.col("b").cast("double")
-    chi2 = rows_all * (a * zeros - b * ones) ** 2 / ((a + b) * (rows_all - a - b) * ones * zeros)
-    terms = (
-        by_term.where((F.col("a") + F.col("b") < rows_all) & F.lit(ones * zeros > 0)).withColumn("chi2", F.try_divide(chi2, F.lit(1.0)))
-        .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "term").limit(MOST_TERMS)
-        .select("term", (F.col("a") + F.col("b")).alias("rows")).orderBy("term").toArrow()
-    )
-    hashes = terms["term"].to_numpy()
-    idf = np.log((1 + rows_all) / (1 + terms["rows"].to_numpy())) + 1
-    kept = F.array(*[F.lit(x) for x in hashes.tolist()]).cast("array<long>")
-    pairs = F.filter(F.arrays_zip("terms", "counts"), lambda x: F.array_contains(kept, x["terms"]))
-    data = held.select("id", "label", pairs.alias("pairs")).orderBy("id").collect()
-
-    blocks = -(-max(len(data), 1) // BLOCK)
+    data = held.toArrow().sort_by("id")
+    label, size = data["label"].to_numpy().astype(float), pc.list_value_length(data["terms"]).to_numpy().astype(np.int64)
+    owner, counted = np.repeat(np.arange(len(label)), size), pc.list_flatten(data["counts"]).to_numpy()
+    hashes, term, rows = np.unique(pc.list_flatten(data["terms"]).to_numpy(), return_inverse=True, return_counts=True)
+    ones, rows_all = label.sum(), len(label)
+    toxic = np.bincount(term, label[owner], len(hashes))
+    spread = rows * (rows_all - rows) * ones * (rows_all - ones)
+    chi2 = rows_all * (toxic * rows_all - rows * ones) ** 2 / np.where(spread > 0, spread, np.inf)
+    idf = (np.log((1 + rows_all) / (1 + rows)) + 1) * (chi2 + LEAST_WEIGHT)
+
+    value = (1 + np.log(counted)) * idf[term]
+    value /= np.sqrt(np.bincount(owner, value**2, rows_all))[owner]
+    # examples of the same heaviest term stand together, which keeps the other blocks' bounds low
+    heaviest = np.full(rows_all, -1)
+    by_value = np.argsort(value, kind="stable")
+    heaviest[owner[by_value]] = term[by_value]
+    order = np.argsort(heaviest, kind="stable")
+    place = np.argsort(order)[owner]
+    by_term = np.lexsort((place, term))
+    term, place, value = term[by_term], place[by_term], value[by_term]
+    begins = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(place // BLOCK, prepend=-1))
+    block_max = np.maximum.reduceat(value, begins) if len(begins) else value
+    kept = label[order]
     index = ExampleIndex(
-        hashes, idf, np.zeros((len(hashes), blocks * BLOCK)), np.zeros((len(hashes), blocks)), np.array([r.id for r in data], object),
-        np.array([r.label for r in data], float), np.array([1 / rate[r.label] for r in data]), np.zeros(0), np.zeros(0), 0.0,
+        hashes, idf, np.searchsorted(term[begins], np.arange(len(hashes) + 1)), place[begins] // BLOCK, block_max, np.append(begins, len(term)), place, value,
+        np.array(data["id"].to_pylist(), object)[order], kept, np.array([1 / rate[x] for x in kept.astype(int).tolist()]), np.zeros(0), np.zeros(0), 0.0,
     )
-    vectors = [index.vector(*(np.array([p[k] for p in r.pairs], np.int64) for k in ("terms", "counts"))) for r in data]
-    for i, (at, weight) in enumerate(vectors):
-        index.weights[at, i] = weight
-    index.block_max = index.weights.reshape(len(hashes), blocks, BLOCK).max(2) if len(hashes) else index.block_max
+    by_row, ends = np.argsort(place, kind="stable"), np.cumsum(size[order])[:-1]
+    vectors = list(zip(np.split(term[by_row], ends), np.split(value[by_row], ends), strict=True)) if rows_all else []
     votes: list[float | None] = []
     for i, (at, weight) in enumerate(vectors):
         near, cosine = index.neighbours(at, weight, skip=i)
