@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storeflow.functions.columns import text_to_int_truncated, text_to_money
 from storeflow.operators import records
+from storeflow.operators import spread as operators
 from storeflow.operators.positions import number_in_order
 from storeflow.operators.profiling import running_sum, validate_metadata
 from storeflow.plans import profile, spread
@@ -107,3 +108,15 @@ def test_detected_metadata_and_reuse_settings_are_saved(spark, data_root, scratc
     spread.compare_reuse(spark, folder, f"{scratch}/reuse")
     timing = spark.read.json(f"{scratch}/reuse").first()
     assert timing.mean_seconds > 0 and timing.task_slots and "spark.sql.shuffle.partitions" in timing.settings
+
+
+def test_reuse_is_compared_without_bringing_rows_back(spark, data_root, monkeypatch):
+    orders = spark.read.parquet(f"{data_root}/sf0.001/synthetic_devices.parquet")
+
+    def refuse(self):
+        raise AssertionError("rows were collected")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(orders), "collect", refuse)
+        compared = operators.compare_reuse(orders, timed_runs=1)
+    assert [r.result_matches for r in compared.collect()] == [True] * 5
