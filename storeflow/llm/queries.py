@@ -17,6 +17,7 @@ from storeflow.llm.language import fit_filters, identify_language
 from storeflow.llm.main_text import extract_main_text
 from storeflow.llm.mixing import mix_sources
 from storeflow.llm.nearest import nearest_neighbours
+from storeflow.llm.periodic_runs import periodic_runs
 from storeflow.llm.similar_sets import similar_documents
 from storeflow.llm.toxicity import fit_examples, score_toxicity
 from storeflow.llm.url_filter import judge_urls
@@ -119,3 +120,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training dialogue for each of its participants."""
     return rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest of them, and checksums of all runs and of the collapsed text."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("fast"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.fast")).alias("period"),
+        F.expr("1000 * longest.length div -longest.fast").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -55,12 +55,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def _word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_spans(raw: np.ndarray, at: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the bounds of each text's words; no word crosses a text's edge."""
     if len(raw) == 0:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(at), np.int64)
-    solid = ~_BLANK[raw]
+    solid = ~blank[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[at] = True
     starts = solid.copy()
@@ -132,3 +132,34 @@ def word_counts(texts: pa.Array) -> pa.Array:
         counts[row:stop] = np.diff(bounds)
         row = stop
     return pa.array(counts)
+
+
+@dataclass
+class CodedWords:
+    """The words of a block of texts as numbers of its distinct words."""
+
+    first_row: int
+    codes: np.ndarray
+    distinct: pa.LargeBinaryArray
+    bounds: np.ndarray  # text i of the block has words bounds[i]:bounds[i + 1]
+
+
+def coded_words(texts: pa.Array, blank: np.ndarray = _BLANK, fold_case: bool = False) -> Iterator[CodedWords]:
+    """Number every word of every text, a megabyte of text at a time.
+
+    ``blank`` tells which of the 256 bytes part words; ``fold_case`` lower-cases A-Z first.
+    """
+    raw, at = text_bytes(texts)
+    row = 0
+    while row < len(at) - 1:
+        stop = max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, "right")) - 1)
+        block = raw[at[row] : at[stop]]
+        if fold_case:
+            block = _LOWER[block]
+        start, end, bounds = _word_spans(block, at[row : stop + 1] - at[row], blank)
+        offsets = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
+        letters = block[~blank[block]]
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        yield CodedWords(row, coded.indices.to_numpy(), coded.dictionary, bounds)
+        row = stop
