@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from storeflow.llm.byte_bpe import decode_documents, encode_documents, read_ranks
 from storeflow.llm.chat import rotate_perspectives
 from storeflow.llm.exact_dedup import exact_duplicates
+from storeflow.llm.importance import resample
 from storeflow.llm.language import fit_filters, identify_language
 from storeflow.llm.main_text import extract_main_text
 from storeflow.llm.mixing import mix_sources
@@ -137,3 +138,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth that is drawn by it."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
