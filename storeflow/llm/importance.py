@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 import math
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,7 @@ from storeflow.operators.positions import number_in_order
 
 FREQUENT_WORDS = 1 << 16
 PAIRED_WORDS = 1 << 10  # so many of them have their pairs' states ready
-HELD_WORDS = 1 << 18  # distinct words that a task counts before it passes the counts on
+BLOCK_BYTES = 4 << 20  # text that is worked on at once
 LONGEST_RUN = 3  # words in a feature
 
 # words are made of digits, letters and all bytes beyond ASCII
@@ -140,21 +139,15 @@ def feature_states(block: CodedWords, vocabulary: Vocabulary) -> list[tuple[np.n
     return found
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
+def _words(texts: pa.Array) -> Iterator[CodedWords]:
+    return coded_words(texts, _BLANK, fold_case=True, block_bytes=BLOCK_BYTES)
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in coded_words(batch.column(0), _BLANK, fold_case=True):
+        for block in _words(batch.column(0)):
             times = np.bincount(block.codes, minlength=len(block.distinct))
-            for word, n in zip(block.distinct.to_pylist(), times.tolist(), strict=True):
-                counts[word] += n
-            if len(counts) > HELD_WORDS:
-                yield counted()
-                counts.clear()
-    yield counted()
+            yield pa.RecordBatch.from_arrays([block.distinct.cast(pa.binary()), pa.array(times)], ["word", "n"])
 
 
 def frequent_words(docs: DataFrame, text_col: str, most: int = FREQUENT_WORDS) -> list[bytes]:
@@ -167,7 +160,7 @@ def _count_buckets(vocabulary: Broadcast, buckets: int) -> Callable[[Iterator[pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for block in coded_words(batch.column(0), _BLANK, fold_case=True):
+            for block in _words(batch.column(0)):
                 for _, states in feature_states(block, vocabulary.value):
                     counts += np.bincount(states % buckets, minlength=buckets)
         used = np.flatnonzero(counts)
@@ -201,7 +194,7 @@ def _luck(doc_id: object, seed: int) -> int:
 def _weigh(vocabulary: Broadcast, gains: np.ndarray, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in coded_words(batch.column(1), _BLANK, fold_case=True):
+            for block in _words(batch.column(1)):
                 rows = len(block.bounds) - 1
                 features, weight = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
                 for starts, states in feature_states(block, vocabulary.value):

@@ -144,15 +144,15 @@ class CodedWords:
     bounds: np.ndarray  # text i of the block has words bounds[i]:bounds[i + 1]
 
 
-def coded_words(texts: pa.Array, blank: np.ndarray = _BLANK, fold_case: bool = False) -> Iterator[CodedWords]:
-    """Number every word of every text, a megabyte of text at a time.
+def coded_words(texts: pa.Array, blank: np.ndarray = _BLANK, fold_case: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[CodedWords]:
+    """Number every word of every text, ``block_bytes`` of text or one longer text at a time.
 
     ``blank`` tells which of the 256 bytes part words; ``fold_case`` lower-cases A-Z first.
     """
     raw, at = text_bytes(texts)
     row = 0
     while row < len(at) - 1:
-        stop = max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(at, at[row] + block_bytes, "right")) - 1)
         block = raw[at[row] : at[stop]]
         if fold_case:
             block = _LOWER[block]
