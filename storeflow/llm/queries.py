@@ -18,6 +18,7 @@ from storeflow.llm.language import fit_filters, identify_language
 from storeflow.llm.main_text import extract_main_text
 from storeflow.llm.mixing import mix_sources
 from storeflow.llm.nearest import nearest_neighbours
+from storeflow.llm.packing import pack_documents, read_model
 from storeflow.llm.periodic_runs import periodic_runs
 from storeflow.llm.similar_sets import similar_documents
 from storeflow.llm.toxicity import fit_examples, score_toxicity
@@ -33,6 +34,7 @@ URL_RULES = (
 )
 TOXIC_FROM = 0.3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+MODEL_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,9 +46,14 @@ def _fold(id_col: str, folds: int, held: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds)) == held, F.lit(False))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file(folder: str | None = None) -> str:
-    """The multilingual rank file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    """The multilingual rank file."""
+    return tokenizer_file(RANK_FILE, folder)
 
 
 @F.arrow_udf(StringType())
@@ -143,3 +150,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def target_resample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the twentieth that is drawn by it."""
     return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in training sequences of 4,096 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), read_model(tokenizer_file(MODEL_FILE)))
+    return packed.withColumnRenamed("checksum", "ids_crc32").withColumn("piece", F.col("piece").cast("int"))
