@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,14 +71,25 @@ def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
     return {"offsets": offsets, "owner": owner, "merged": merges}
 
 
-def _word_list(ids: pa.ChunkedArray, words: pa.ChunkedArray, sizes: np.ndarray, first_tokens: np.ndarray) -> pa.RecordBatch:
-    """One row for many documents: distinct words as byte tokens, documents as word numbers."""
-    words = words.unify_dictionaries().combine_chunks()
-    distinct = words.dictionary.cast(pa.large_binary())
+def _as_tokens(distinct: pa.Array, first_tokens: np.ndarray, tokens: pa.Array) -> pa.Array:
+    """Each word as the tokens of its bytes; one that is a token is that alone, since merging leads to every token."""
     _, ends, data = distinct.buffers()
     ends = np.frombuffer(ends, np.int64)[: len(distinct) + 1]
     raw = np.frombuffer(data, np.uint8)[: ends[-1]] if data else np.zeros(0, np.uint8)
-    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first_tokens[raw]))
+    whole = pc.fill_null(pc.index_in(distinct, tokens), -1).to_numpy(zero_copy_only=False)
+    ready, size = whole >= 0, np.diff(ends)
+    kept = np.repeat(~ready, size)
+    kept[ends[:-1][ready]] = True
+    values = first_tokens[raw]
+    values[ends[:-1][ready]] = whole[ready]
+    bounds = np.concatenate([[0], np.cumsum(np.where(ready, 1, size))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[kept]))
+
+
+def _word_list(ids: pa.ChunkedArray, words: pa.ChunkedArray, sizes: np.ndarray, first_tokens: np.ndarray, tokens: pa.Array) -> pa.RecordBatch:
+    """One row for many documents: distinct words as byte tokens, documents as word numbers."""
+    words = words.unify_dictionaries().combine_chunks()
+    lists = _as_tokens(words.dictionary.cast(pa.large_binary()), first_tokens, tokens)
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
     numbers = pa.ListArray.from_arrays(offsets, words.indices.cast(pa.int32()))
     docs = pa.StructArray.from_arrays([ids.combine_chunks(), numbers], ["id", "words"])
@@ -85,14 +97,14 @@ def _word_list(ids: pa.ChunkedArray, words: pa.ChunkedArray, sizes: np.ndarray,
     return pa.RecordBatch.from_arrays(row, ["words", "docs"])
 
 
-def _list_words(first_tokens: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _list_words(first_tokens: np.ndarray, tokens: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Gather (document, words) into one row per ``BATCH_BYTES`` of text, however small the batches are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, sizes, held = [], [], [], 0
 
         def gathered() -> pa.RecordBatch:
-            row = _word_list(pa.chunked_array(ids), pa.chunked_array(words), np.concatenate(sizes), first_tokens)
+            row = _word_list(pa.chunked_array(ids), pa.chunked_array(words), np.concatenate(sizes), first_tokens, tokens)
             for kept in (ids, words, sizes):
                 kept.clear()
             return row
@@ -145,16 +157,17 @@ def _lowest(pairs: Column) -> Column:
 
 
 def _merge_short(word: Column) -> Column:
-    """Merge one pair a turn, looking all pairs up anew: fastest for a usual word."""
+    """Merge one pair a turn, looking all pairs up anew: fastest for a usual word. A leading -1 marks the end."""
 
     def turn(ids: Column, _: Column) -> Column:
         def merge(pairs: Column, at: Column) -> Column:
             moved = F.transform(ids, lambda x, i: F.when(i == at, -1).when(i == at - 1, F.get(pairs, at - 1)).otherwise(x))
-            return F.when(at.isNull(), ids).otherwise(F.array_remove(moved, -1))
+            return F.when(at.isNull(), F.concat(F.array(F.lit(-1)), ids)).otherwise(F.array_remove(moved, -1))
 
-        return _let(_pairs(ids), lambda pairs: _let(_lowest(pairs), lambda at: merge(pairs, at)))
+        merged = _let(_pairs(ids), lambda pairs: _let(_lowest(pairs), lambda at: merge(pairs, at)))
+        return F.when((F.get(ids, F.lit(0)) == -1) | (F.size(ids) == 1), ids).otherwise(merged)
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(word) - 1), word, turn)
+    return F.array_remove(F.aggregate(F.sequence(F.lit(1), F.size(word) - 1), word, turn), -1)
 
 
 def _merge_long(word: Column) -> Column:
@@ -195,7 +208,7 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id
     independent: repeated and null ids are returned as they are, other columns are
     ignored, and an empty table gives an empty result. The time for one word grows
     with the square of its length; the time for a text with its length. A task holds
-    ``spark.sql.execution.arrow.maxRecordsPerBatch`` split texts at once: lower it for long texts.
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` of split texts at once: see ``small_batches``.
     """
     spark = docs.sparkSession
     rank = {t: i for i, t in enumerate(tokens)}
@@ -207,7 +220,7 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id
         F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)).alias("words"),
         F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
     )
-    listed = split.mapInArrow(_list_words(first), T.StructType([
+    listed = split.mapInArrow(_list_words(first, pa.array(tokens, pa.large_binary())), T.StructType([
         T.StructField("words", T.ArrayType(T.ArrayType(T.IntegerType()))),
         T.StructField("docs", T.ArrayType(T.StructType([T.StructField("id", id_type), T.StructField("words", T.ArrayType(T.IntegerType()))]))),
     ]))

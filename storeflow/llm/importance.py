@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeflow.llm.scratch import Scratch
 from storeflow.llm.words import CodedWords, coded_words
 from storeflow.operators.positions import number_in_order
 
@@ -151,9 +152,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, text_col: str, most: int = FREQUENT_WORDS) -> list[bytes]:
-    """The words that occur most often in all texts, most frequent first; equally frequent ones by their bytes."""
-    counts = docs.select(text_col).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    """The words that occur most often in all texts, most frequent first; equally frequent ones by their bytes.
+
+    Counts fall into levels, each a few hundredths above the last. The levels that hold ``most`` words together are
+    returned whole, so no more than that many rows reach Spark's driver.
+    """
+    scratch = Scratch(docs.sparkSession, "word_counts")
+    counts = scratch.save(docs.select(text_col).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    level = F.floor(32 * F.log2("n"))
+    held, lowest = 0, None
+    for at, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        held += words
+        if held > most:
+            break
+        lowest = at
+    found = [] if lowest is None else [(-r.n, bytes(r.word)) for r in counts.where(level >= lowest).collect()]
+    scratch.drop(counts)
+    return [word for _, word in sorted(found)]
 
 
 def _count_buckets(vocabulary: Broadcast, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

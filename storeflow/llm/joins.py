@@ -1,4 +1,4 @@
-"""Choosing how a table meets a much larger one."""
+"""Choosing how a table meets a much larger one, and by what names."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def sent_if_small(stored: DataFrame) -> DataFrame:
     A larger one is left to a shuffled join.
     """
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

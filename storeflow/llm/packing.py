@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ from tokenizers import Tokenizer
 from storeflow.llm.words import coded_words
 from storeflow.operators.positions import number_in_order
 
-BLOCK_BYTES = 4 << 20  # text that is worked on at once
+BLOCK_BYTES = 2 << 20  # text that is worked on at once
 JOINED_WORDS = 500  # words that the tokenizer gets as one text
-KEPT_WORDS = 1 << 20  # distinct words whose tokens a task remembers
+JOINED_TEXTS = 16  # such texts that are encoded together
+KEPT_WORDS = 1 << 18  # distinct words whose tokens a Python worker remembers
 ROUNDS = 40  # price changes
 PART = 96  # lengths that are combined with each other in a round
 STEP = 0.3  # share of a length's pieces that a round covers at most
@@ -61,8 +63,11 @@ class WordTokenizer:
         """All tokens of the words in a row, and how many each has."""
         joined = [b" \x01 ".join(b"" if _MARK in w else w for w in words[at : at + JOINED_WORDS]) for at in range(0, len(words), JOINED_WORDS)]
         texts = [text.decode("utf-8", "replace") + " \x01" for text in joined]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        ids = np.concatenate([
+            np.array(encoded.ids, np.uint32)
+            for at in range(0, len(texts), JOINED_TEXTS)  # an encoded text takes a hundred bytes for each token
+            for encoded in self.tokenizer.encode_batch_fast(texts[at : at + JOINED_TEXTS], add_special_tokens=False)
+        ])
         marks = np.flatnonzero(ids == self.mark)
         sizes, tokens = np.diff(marks, prepend=-1) - 1, np.delete(ids, marks)
         odd = {i: self._ids(w.decode("utf-8", "replace")) for i, w in enumerate(words) if _MARK in w}
@@ -100,6 +105,12 @@ class WordTokenizer:
             yield block.first_row, np.insert(self.tokens[places], closes[1:], end_id), closes + np.arange(len(closes))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(model: str) -> WordTokenizer:
+    """One for all tasks of a Python worker: it takes memory that isn't given back, and knows the usual words."""
+    return WordTokenizer(model)
+
+
 class Knapsack:
     """Most valuable sets of pieces for every room up to ``capacity``, no length taken more often than it occurs."""
 
@@ -257,7 +268,7 @@ _PIECE = [T.StructField(name, T.LongType()) for name in ("piece", "start", "leng
 
 def _cut(model: Broadcast, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(model.value)
+        tokenizer = _tokenizer(model.value)
         for batch in batches:
             for row, tokens, bounds in tokenizer.encode(batch.column(1), end_id):
                 sizes = np.diff(bounds)

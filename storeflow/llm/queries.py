@@ -20,6 +20,7 @@ from storeflow.llm.mixing import mix_sources
 from storeflow.llm.nearest import nearest_neighbours
 from storeflow.llm.packing import pack_documents, read_model
 from storeflow.llm.periodic_runs import periodic_runs
+from storeflow.llm.scratch import Scratch, small_batches
 from storeflow.llm.similar_sets import similar_documents
 from storeflow.llm.toxicity import fit_examples, score_toxicity
 from storeflow.llm.url_filter import judge_urls
@@ -97,7 +98,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     tokens = read_ranks(rank_file())
     encoded = encode_documents(_table(spark, folder, "documents"), tokens)
     counted = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _ids_sha256("token_ids").alias("ids_sha256"), "token_ids")
-    return decode_documents(counted, tokens).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = decode_documents(counted, tokens).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    with small_batches(spark):
+        return Scratch(spark, "token_digests").save(digests)
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

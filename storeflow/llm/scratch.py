@@ -6,6 +6,9 @@ without repeating the work that made it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.plans.workspace import fresh_dir
@@ -32,3 +35,15 @@ class Scratch:
         made = next(path for back, path in self._tables if back is table)
         path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> Iterator[None]:
+    """While it lasts, queries that run hand rows to Python in batches of ``size`` bytes at most."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeflow.llm.components import components
-from storeflow.llm.joins import sent_if_small
+from storeflow.llm.joins import sent_if_small, unused_name
 from storeflow.llm.scratch import Scratch
 from storeflow.llm.words import mix, shingle_sets
 
@@ -238,8 +238,14 @@ def similar_documents(
 
 
 def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without their near copies: of each group of linked documents, the one with the smallest id stays."""
-    groups = similar_documents(docs, id_col, text_col, shingle_words, percent)
-    others = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("other_id"))
+    """The rows of ``docs`` without their near copies: of each group of linked documents, the one with the smallest id stays.
+
+    A row is known by its id and text together, so different texts of one id, or without an id, stand for themselves.
+    Rows that repeat both stay or go together.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = similar_documents(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", shingle_words, percent)
+    name = unused_name(docs, "near_copy")
+    others = groups.where(~F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key").alias(name))
     others = Scratch(docs.sparkSession, "similar_documents").save(others)
-    return docs.join(sent_if_small(others), F.col(id_col) == F.col("other_id"), "left_anti")
+    return docs.join(sent_if_small(others), key == F.col(name), "left_anti")
