@@ -40,10 +40,14 @@ def text_to_int_truncated(c: Column | str) -> Column:
     """Integer part of the number a text spells, truncated toward zero.
 
     The fraction is cut off as text, so no number of decimals rounds the value
-    up; a value outside the 32-bit range is null.
+    up (with an exponent: up to the 15 digits of a double); a value outside the
+    32-bit range is null.
     """
     col = F.trim(F.col(c) if isinstance(c, str) else c)
-    return text_to_decimal(F.regexp_replace(col, r"^([+-]?[0-9]+)\.[0-9]*\z", "$1")).try_cast("int")
+    whole = F.regexp_replace(col, r"^([+-]?)(?=\.?[0-9])([0-9]*)\.[0-9]*\z", "$10$2")
+    return F.when(col.rlike("[eE]"), F.when(text_to_decimal(col).isNotNull(), col.try_cast("double").try_cast("int"))).otherwise(
+        text_to_decimal(whole).try_cast("int")
+    )
 
 
 def split_keep_empty(c: Column | str, separator: str = ",") -> Column:

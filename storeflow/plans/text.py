@@ -245,3 +245,16 @@ WITH split AS (
   FROM text_files)
 SELECT path, CAST(generate_subscripts(lines, 1) AS BIGINT) AS line_no, unnest(lines) AS line FROM split
 """
+
+# each of the two large files is the bodies of every other uploaded file, joined without a break
+TEXT_SCAN_LARGE_SQL = """
+WITH large AS (
+  SELECT if(file_id % 2 = 0, 'large/even.txt', 'large/odd.txt') AS path, string_agg(body, '' ORDER BY file_id) AS body
+  FROM text_files GROUP BY 1),
+split AS (
+  SELECT path,
+         CASE WHEN body = '' OR suffix(body, chr(10)) THEN string_split(body, chr(10))[1:-2]
+              ELSE string_split(body, chr(10)) END AS lines
+  FROM large)
+SELECT path, CAST(generate_subscripts(lines, 1) AS BIGINT) AS line_no, unnest(lines) AS line FROM split
+"""

@@ -63,7 +63,8 @@ def test_unreadable_film_date_leaves_other_rows_intact(spark, scratch):
 
 @pytest.mark.parametrize(
     ("text", "whole", "money"),
-    [("12.99999999999", 12, "13.00"), ("-12.99999999999", -12, "-13.00"), ("0.00499999999999", 0, "0.00"), ("1e3", 1000, "1000.00"), (" 7.005 ", 7, "7.01"), ("n/a", None, "None")],
+    [("12.99999999999", 12, "13.00"), ("-12.99999999999", -12, "-13.00"), ("0.00499999999999", 0, "0.00"), ("1e3", 1000, "1000.00"),
+     (".99999999999", 0, "1.00"), ("-.5", 0, "-0.50"), ("1.99999999999999e1", 19, "20.00"), (".", None, "None"), ("5.", 5, "5.00"), (" 7.005 ", 7, "7.01"), ("n/a", None, "None")],
 )
 def test_numbers_are_parsed_exactly(spark, text, whole, money):
     row = spark.createDataFrame([(text,)], "t string").select(text_to_int_truncated("t"), text_to_money("t")).first()

@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 
 from storeflow.operators import films
 from storeflow.sources.csv import read_csv_as_text, read_film_exports, write_csv
 from storeflow.sources.roundtrips import avro_round_trip, csv_round_trip, jdbc_round_trip
 from storeflow.sources.tables import read_table
-from storeflow.sources.text import read_ordered_lines, text_scan, write_ordered_lines
+from storeflow.sources.text import read_ordered_lines, text_scan, text_scan_large, write_ordered_lines
 
 from .helpers import DATABASE, DATABASE_DRIVER
 
@@ -86,3 +87,28 @@ def test_text_scan_and_ordered_lines(spark, scratch):
     write_ordered_lines(lines, "path", "position", "line", f"{scratch}/out")
     back = sorted(tuple(r) for r in read_ordered_lines(spark, f"{scratch}/out", "path").collect())
     assert back == [("p/1", 1, "first"), ("p/1", 2, "second"), ("q", 1, "only")]
+
+
+def test_large_text_has_the_same_lines_however_it_is_split(spark, scratch):
+    draw = random.Random(6)
+    bodies = {
+        "a.txt": "".join(draw.choices(["\n", "\r\n", "x", "é", "汉字", "\x0b", "long " * 20], k=250)),
+        "b/marked.txt": "\ufefffirst\nsecond\n", "b/marked_open.txt": "\ufefffirst\n\n\nlast", "empty.txt": "", "feeds.txt": "\n\n\n", "one.txt": "x",
+    }
+    for name, body in bodies.items():
+        write_file(f"{scratch}/large/{name}", body)
+    expected = sorted((name, i, line) for name, body in bodies.items()
+                      for i, line in enumerate(body.removesuffix("\n").split("\n") if body else [], start=1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (37, 1000, 1 << 27):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(map(tuple, text_scan_large(spark, f"{scratch}/large").collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_ordered_lines_keep_carriage_returns(spark, scratch):
+    lines = spark.createDataFrame([("p", 1, "one\rtwo"), ("p", 2, "three\r")], "path string, position int, line string")
+    write_ordered_lines(lines, "path", "position", "line", f"{scratch}/returns")
+    assert sorted(map(tuple, read_ordered_lines(spark, f"{scratch}/returns", "path").collect())) == sorted(map(tuple, lines.collect()))
