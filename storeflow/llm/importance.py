@@ -256,7 +256,8 @@ def resample(
     ])
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_weigh(vocabulary, gains, seed), schema)
     enough = F.col("n_words") >= least_words
-    placed = number_in_order(scored, None, [F.when(enough, 0).otherwise(1), F.desc("score"), "id"], "place")
+    stored = Scratch(docs.sparkSession, "scores").save(scored)  # ordering reads its input twice
+    placed = number_in_order(stored, None, [F.when(enough, 0).otherwise(1), F.desc("score"), "id"], "place")
     drawn = placed.where(enough).count() * percent // 100
     rank = F.when(enough & (F.col("place") <= drawn), F.col("place")).cast("long")
     return placed.select(F.col("id").alias(id_col), "n_features", "weight", "score", rank.alias("rank"))

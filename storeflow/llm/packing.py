@@ -30,13 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from storeflow.llm.scratch import Scratch
 from storeflow.llm.words import coded_words
 from storeflow.operators.positions import number_in_order
 
 BLOCK_BYTES = 2 << 20  # text that is worked on at once
 JOINED_WORDS = 500  # words that the tokenizer gets as one text
 JOINED_TEXTS = 16  # such texts that are encoded together
-KEPT_WORDS = 1 << 18  # distinct words whose tokens a Python worker remembers
+KEPT_WORDS = 1 << 20  # distinct words whose tokens a Python worker remembers
 ROUNDS = 40  # price changes
 PART = 96  # lengths that are combined with each other in a round
 STEP = 0.3  # share of a length's pieces that a round covers at most
@@ -319,7 +320,8 @@ def pack_documents(
     context = docs.sparkSession.sparkContext
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *_PIECE])
     cut = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_cut(context.broadcast(model), capacity, end_id), schema)
-    numbered = number_in_order(cut, "length", ["id", "piece", "checksum"], "number").select(*schema.names, "number")
+    stored = Scratch(docs.sparkSession, "pieces").save(cut)  # ordering reads its input twice
+    numbered = number_in_order(stored, "length", ["id", "piece", "checksum"], "number").select(*schema.names, "number")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in numbered.groupBy("length").count().collect():
         counts[length] = n
