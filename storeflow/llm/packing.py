@@ -49,9 +49,10 @@ Pattern = tuple[tuple[int, int], ...]  # (length, copies), the longest first
 
 
 class WordTokenizer:
-    """Encodes texts by their distinct words: tokens never reach across a blank."""
+    """Encodes texts by their distinct words: tokens never reach across a blank. ``end_id`` closes each text."""
 
-    def __init__(self, model: str) -> None:
+    def __init__(self, model: str, end_id: int = 1) -> None:
+        self.end_id = end_id
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         (self.mark,) = self._ids(_MARK.decode())
@@ -86,30 +87,28 @@ class WordTokenizer:
         new = [w for w in words if w not in self.places]
         if new:
             tokens, sizes = self._encode_new(new)
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            self.places.update(zip(new, range(len(self.bounds) - 1, len(self.bounds) - 1 + len(new)), strict=True))
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
             self.tokens = np.concatenate([self.tokens, tokens])
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.tokens, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.tokens, self.bounds = np.array([self.end_id], np.uint32), np.array([0, 1])  # word 0 is the end of a text
 
-    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each block of texts: its first row, all tokens, and the bounds of each text's, which ``end_id`` closes."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each block of texts: its first row, all tokens, and the bounds of each text's."""
         for block in coded_words(texts, block_bytes=BLOCK_BYTES):
-            words = self.find_words(block.distinct.to_pylist())[block.codes]
-            size = self.bounds[words + 1] - self.bounds[words]
-            ends = np.cumsum(size)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.bounds[words] - (ends - size), size)
-            closes = np.concatenate([[0], ends])[block.bounds]
-            yield block.first_row, np.insert(self.tokens[places], closes[1:], end_id), closes + np.arange(len(closes))
+            words = np.insert(self.find_words(block.distinct.to_pylist())[block.codes], block.bounds[1:], 0)
+            known = pa.ListArray.from_arrays(pa.array(self.bounds.astype(np.int32)), pa.array(self.tokens))
+            found = known.take(pa.array(words))
+            yield block.first_row, found.flatten().to_numpy(), found.offsets.to_numpy()[block.bounds + np.arange(len(block.bounds))].astype(np.int64)
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(model: str) -> WordTokenizer:
+def _tokenizer(model: str, end_id: int) -> WordTokenizer:
     """One for all tasks of a Python worker: it takes memory that isn't given back, and knows the usual words."""
-    return WordTokenizer(model)
+    return WordTokenizer(model, end_id)
 
 
 class Knapsack:
@@ -269,9 +268,9 @@ _PIECE = [T.StructField(name, T.LongType()) for name in ("piece", "start", "leng
 
 def _cut(model: Broadcast, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(model.value)
+        tokenizer = _tokenizer(model.value, end_id)
         for batch in batches:
-            for row, tokens, bounds in tokenizer.encode(batch.column(1), end_id):
+            for row, tokens, bounds in tokenizer.encode(batch.column(1)):
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // capacity)
                 text = np.repeat(np.arange(len(sizes)), pieces)
