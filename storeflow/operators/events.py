@@ -82,3 +82,16 @@ def publish_events(events: DataFrame, topic: str, target_dir: str, kafka_servers
     except Exception:  # a failed delivery is reported in the receipts
         delivered = False
     return events.select("event_no", "user", "product", F.lit(delivered).alias("delivered"))
+
+
+def consume_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per topic partition: the offset of its latest commit, the newest offset and the messages after the commit.
+
+    A consumer may have been set back, so the latest commit counts, not the largest offset. Without a commit all
+    messages are still to be read.
+    """
+    key = ["topic", "part_id"]
+    latest = commits.groupBy(key).agg(F.max(F.struct("committed_at", "msg_offset"))["msg_offset"].alias("last_consumed_offset"))
+    behind = F.col("last_consumed_offset").isNull() | (F.col("msg_offset") > F.col("last_consumed_offset"))
+    return messages.select(*key, "msg_offset").distinct().join(latest, key, "left").groupBy(*key, "last_consumed_offset").agg(
+        F.max("msg_offset").alias("newest_offset"), F.count_if(behind).alias("messages_behind"))

@@ -216,3 +216,43 @@ def sales_reports(
         if report not in reports:
             reports[report] = shape(by_group.where(F.col("report") == report), report, "group_key", none_text, F.col("amount"))
     return reports
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers who buy again and what they spend.
+
+    A customer's rows are first summed up by month, so nobody's history outgrows the calendar.
+    """
+    month = F.trunc("purchase_date", "month").alias("month")
+    monthly = orders.groupBy("customer_id", month).agg(exact_sum("total_price").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "first_month").cast("int").alias("months_since")
+    cohorts = monthly.withColumn("first_month", first).groupBy("first_month", since).agg(
+        F.count(F.lit(1)).alias("active_customers"), exact_sum("spent").alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("first_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        month_label("first_month").alias("cohort_month"), "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
+def addon_affinity(orders: DataFrame) -> DataFrame:
+    """Pairs of add-ons that share an order, and how much more often than chance would have it.
+
+    Orders with the same add-ons are counted first; pairs are formed once for each such set.
+    """
+    names = F.transform(split_keep_empty("addons"), lambda name: F.btrim(name, F.lit(" ")))
+    basket = F.array_sort(F.array_distinct(F.filter(names, lambda name: ~name.isin("", "Null"))))
+    baskets = orders.groupBy(F.coalesce(basket, F.array().cast("array<string>")).alias("basket")).count()
+    single = baskets.select(F.explode("basket").alias("name"), "count").groupBy("name").agg(F.sum("count").alias("n"))
+    pairs = F.flatten(F.transform("basket", lambda a, i: F.transform(
+        F.slice("basket", i + 2, F.size("basket")), lambda b: F.struct(a.alias("addon_a"), b.alias("addon_b")))))
+    both = baskets.select(F.explode(pairs).alias("pair"), "count").groupBy("pair").agg(F.sum("count").alias("orders_both"))
+    orders_all = baskets.agg(F.sum("count")).scalar()
+    return (
+        both.select("pair.*", "orders_both")
+        .join(single.select(F.col("name").alias("addon_a"), F.col("n").alias("orders_a")), "addon_a")
+        .join(single.select(F.col("name").alias("addon_b"), F.col("n").alias("orders_b")), "addon_b")
+        .select("addon_a", "addon_b", "orders_a", "orders_b", "orders_both",
+                (F.col("orders_both").cast("double") * orders_all / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )

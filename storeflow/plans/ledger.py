@@ -42,6 +42,11 @@ def ledger_rejections(spark: SparkSession, root: str) -> DataFrame:
     return ledger.rejections(_replay(spark, root))
 
 
+def ledger_statement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement of every account with requests."""
+    return ledger.monthly_statement(_replay(spark, root))
+
+
 def ledger_batch_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Replays every account once, writes balances, statement and refusals, returns the balances.
 
@@ -133,3 +138,19 @@ SELECT w.account_id, w.seq, w.op_id, w.kind, w.ts, w.amount, w.balance AS balanc
 FROM walk w JOIN start s ON s.account_id = w.account_id
 WHERE w.accepted
 """
+
+LEDGER_STATEMENT_BY_MONTH_SQL = _WALK + """
+, sums AS (
+  SELECT account_id, strftime(ts, '%Y-%m') AS month,
+         coalesce(sum(amount) FILTER (accepted AND kind = 'deposit'), 0) AS deposits,
+         coalesce(sum(amount) FILTER (accepted AND kind = 'withdraw'), 0) AS withdrawals,
+         count(*) FILTER (NOT accepted) AS refusals
+  FROM walk WHERE rn > 0 GROUP BY 1, 2),
+carried AS (
+  SELECT *, opening_balance + sum(deposits - withdrawals) OVER (PARTITION BY account_id ORDER BY month) AS closing
+  FROM sums JOIN start USING (account_id))
+SELECT account_id, month, CAST(closing - deposits + withdrawals AS DECIMAL(28,2)) AS opening_balance,
+       CAST(deposits AS DECIMAL(28,2)) AS deposits, CAST(withdrawals AS DECIMAL(28,2)) AS withdrawals,
+       refusals, CAST(closing AS DECIMAL(28,2)) AS closing_balance
+FROM carried
+"""

@@ -57,6 +57,16 @@ def addon_revenue_quarterly(spark: SparkSession, root: str) -> DataFrame:
     return sales.addon_revenue_quarterly(_orders(spark, root))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again, and what they spend."""
+    return sales.customer_retention(_orders(spark, root))
+
+
+def addon_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Which add-ons are bought together."""
+    return sales.addon_affinity(_orders(spark, root))
+
+
 def month_period(spark: SparkSession, root: str) -> DataFrame:
     """Month label per purchase date."""
     return sales.month_period(_orders(spark, root))
@@ -243,3 +253,25 @@ SELECT 'addon_revenue_quarterly', CAST(year(purchase_date) AS VARCHAR) || 'Q' ||
        NULL, CAST(coalesce(sum(addon_total), 0) AS DECIMAL(28,2))
 FROM device_orders WHERE purchase_date IS NOT NULL GROUP BY 2
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH first AS (SELECT customer_id, date_trunc('month', min(purchase_date)) AS cohort FROM device_orders GROUP BY 1),
+sized AS (SELECT cohort, count(*) AS n FROM first GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+       CAST(date_diff('month', cohort, date_trunc('month', purchase_date)) AS INTEGER) AS months_since,
+       any_value(n) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / any_value(n) AS retention,
+       CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,2)) AS revenue
+FROM device_orders JOIN first USING (customer_id) JOIN sized USING (cohort) GROUP BY 1, 2
+"""
+
+ADDON_AFFINITY_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS id, addons FROM device_orders),
+names AS (SELECT DISTINCT id, trim(unnest(string_split(addons, ',')), ' ') AS name FROM numbered),
+kept AS (SELECT * FROM names WHERE name NOT IN ('', 'Null')),
+single AS (SELECT name, count(*) AS n FROM kept GROUP BY 1),
+pairs AS (SELECT a.name AS addon_a, b.name AS addon_b, count(*) AS n FROM kept a JOIN kept b ON a.id = b.id AND a.name < b.name GROUP BY 1, 2)
+SELECT addon_a, addon_b, a.n AS orders_a, b.n AS orders_b, p.n AS orders_both,
+       p.n * (SELECT count(*) FROM device_orders) / (a.n * b.n) AS lift
+FROM pairs p JOIN single a ON a.name = addon_a JOIN single b ON b.name = addon_b
+"""

@@ -96,12 +96,23 @@ PLATE_READS = T.StructType(
     ]
 )
 
+CONSUMER_COMMITS = T.StructType(
+    [
+        T.StructField("commit_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("part_id", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "device_orders": DEVICE_ORDERS,
     "synthetic_devices": SYNTHETIC_DEVICES,
     "film_files": FILM_FILES,
     "topic_messages": TOPIC_MESSAGES,
     "bank_accounts": BANK_ACCOUNTS,
+    "consumer_commits": CONSUMER_COMMITS,
     "account_ops": ACCOUNT_OPS,
     "plate_reads": PLATE_READS,
     "text_files": FILE_BODIES,

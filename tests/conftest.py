@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["device_orders", "synthetic_devices", "film_files", "topic_messages", "bank_accounts",
-          "account_ops", "plate_reads", "text_files", "record_files"]
+          "account_ops", "consumer_commits", "plate_reads", "text_files", "record_files"]
 
 
 @pytest.fixture(scope="session")
