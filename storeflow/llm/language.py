@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of letter n-grams.
 
-One table holds the filters of all languages: a slot is a 64-bit mask with a
-bit per language, so three look-ups and two ANDs tell every language whose
-filter contains an n-gram. A text's language is the one whose filter holds the
+One table holds the filters of all languages: a slot is a mask with a bit per
+language, in 64-bit words, so three look-ups and two ANDs a word tell every
+language whose filter contains an n-gram. A text's language is the one whose filter holds the
 largest share of its n-grams, after taking off the share that the filter's own
 false positives explain.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from storeflow.llm.words import mix
 
-SLOT_BITS = 18  # the table has 2**18 masks, 2 MB, whatever the size of the corpus
+SLOT_BITS = 18  # the table has 2**18 masks, 2 MB for every 64 languages, whatever the size of the corpus
+MASK_BITS = 64
 PROBES = 3
 GRAM_SIZES = (2, 3, 4)
 BLOCK_CHARS = 1 << 16  # of a long text, looked up at once
@@ -86,9 +87,16 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [((grams >> np.uint64(SLOT_BITS * k)) & np.uint64(2**SLOT_BITS - 1)).astype(np.int64) for k in range(PROBES)]
 
 
+def _bit(language: int) -> np.uint64:
+    return np.uint64(1 << language % MASK_BITS)
+
+
 @dataclass
 class LanguageFilters:
-    """The shared slot table, the languages its bits stand for, and each filter's false-positive share."""
+    """The shared slot table, the languages its bits stand for, and each filter's false-positive share.
+
+    ``slots[w]`` holds the masks of languages ``64 * w`` and on.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -99,10 +107,12 @@ class LanguageFilters:
         hits, total = np.zeros(len(self.languages)), 0
         for grams in _text_grams(text):
             first, *others = _slots(grams)
-            masks = self.slots[first]
-            for more in others:
-                masks = masks & self.slots[more]
-            hits += [np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.languages))]
+            for word, table in enumerate(self.slots):
+                masks = table[first]
+                for more in others:
+                    masks = masks & table[more]
+                for k in range(word * MASK_BITS, min((word + 1) * MASK_BITS, len(self.languages))):
+                    hits[k] += np.count_nonzero(masks & _bit(k))
             total += len(grams)
         if not total:
             return None
@@ -115,16 +125,14 @@ def fit_filters(
     """Build the filters from labelled texts.
 
     Learns from about ``sample_per_language`` rows of each language, picked by a
-    hash of the text, and keeps the n-grams that ``least_share`` of them hold. At
-    most 64 languages fit the masks; the table that reaches Spark's driver has a fixed size.
+    hash of the text, and keeps the n-grams that ``least_share`` of them hold. The
+    table that reaches Spark's driver grows with the number of languages only.
     """
     spark = labelled.sparkSession
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(lang_col).count().limit(65).collect()}
-    if len(counts) > 64:
-        raise ValueError("the language masks hold at most 64 languages")
+    counts = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
     languages = sorted(counts)
-    empty = LanguageFilters(languages, np.zeros(2**SLOT_BITS, np.uint64), np.zeros(len(languages)))
+    empty = LanguageFilters(languages, np.zeros((-(-len(languages) // MASK_BITS), 2**SLOT_BITS), np.uint64), np.zeros(len(languages)))
     if not languages:
         return empty
     place = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) / 1_000_000
@@ -152,9 +160,10 @@ def fit_filters(
     probes = F.explode(F.array(*[
         F.shiftrightunsigned("gram", SLOT_BITS * k).bitwiseAND(F.lit(2**SLOT_BITS - 1)) for k in range(PROBES)
     ]))
-    masks = typical.select(probes.alias("slot"), F.expr("shiftleft(1L, k)").alias("mask")).groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
-    empty.slots[masks["slot"].to_numpy()] = masks["mask"].to_numpy().view(np.uint64)
-    filled = np.array([np.count_nonzero(empty.slots & np.uint64(1 << k)) for k in range(len(languages))]) / len(empty.slots)
+    word, bit = F.floor(F.col("k") / MASK_BITS).alias("word"), F.expr(f"shiftleft(1L, k % {MASK_BITS})").alias("bit")
+    masks = typical.select(word, probes.alias("slot"), bit).groupBy("word", "slot").agg(F.bit_or("bit").alias("mask")).toArrow()
+    empty.slots[masks["word"].to_numpy(), masks["slot"].to_numpy()] = masks["mask"].to_numpy().view(np.uint64)
+    filled = np.array([np.count_nonzero(empty.slots[k // MASK_BITS] & _bit(k)) for k in range(len(languages))]) / 2**SLOT_BITS
     return LanguageFilters(languages, empty.slots, filled**PROBES)
 
 
