@@ -17,6 +17,13 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
 
 
+def _shown(speaker: Column) -> Column:
+    """A name as a turn's head shows it: characters that could end the name are escaped, so different names stay different."""
+    for sign in "%<|>\r\n":
+        speaker = F.replace(speaker, F.lit(sign), F.lit(f"%{ord(sign):02X}"))
+    return speaker
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conv_col: str = "conv_id",
@@ -33,27 +40,28 @@ def rotate_perspectives(
     ``spans`` masks the dialogue: the ``[start, end)`` code points of the assistant's words and
     their closing marker, which are what a model learns.
 
-    A null speaker is called ``unknown``, a null text is empty, and a null turn
-    number comes first. Equal turn numbers are ordered by speaker and text; repeated
+    Speakers are told apart exactly as stored. A null speaker is one of their own, a user
+    without a name; a null text is empty, and a null turn number comes first.
+    Equal turn numbers are ordered by speaker and text; repeated
     rows are repeated turns. Rows with a null conversation form one conversation. A
     conversation of the system alone gives no row, and neither does an empty table.
     """
-    speaker = F.regexp_replace(F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")), r"[<|>\s]+", "_")
-    row = F.struct(F.col(turn_col).alias("turn"), speaker.alias("speaker"), _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    row = F.struct(F.col(turn_col).alias("turn"), F.col(speaker_col).cast("string").alias("speaker"), _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     talks = turns.groupBy(F.col(conv_col)).agg(F.array_sort(F.collect_list(row)).alias("said"))
     people = F.array_remove(F.array_distinct(F.col("said.speaker")), system_speaker)
     each = talks.select(conv_col, "said", F.explode(people).alias("perspective"))
 
     def render(turn: Column) -> Column:
         head = (
-            F.when(turn["speaker"] == F.col("perspective"), F.lit("assistant\n"))
+            F.when(turn["speaker"].eqNullSafe(F.col("perspective")), F.lit("assistant\n"))
             .when(turn["speaker"] == system_speaker, F.lit("system\n"))
-            .otherwise(F.concat(F.lit("user name="), turn["speaker"], F.lit("\n")))
+            .when(turn["speaker"].isNull(), F.lit("user\n"))
+            .otherwise(F.concat(F.lit("user name="), _shown(turn["speaker"]), F.lit("\n")))
         )
         return F.struct(
             F.concat(F.lit(OPEN), head).alias("head"),
             F.concat(turn["text"], F.lit(CLOSE)).alias("body"),
-            (turn["speaker"] == F.col("perspective")).alias("learned"),
+            turn["speaker"].eqNullSafe(F.col("perspective")).alias("learned"),
         )
 
     parts = each.withColumn("parts", F.transform("said", render))
