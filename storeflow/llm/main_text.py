@@ -28,7 +28,7 @@ from storeflow.llm.url_filter import url_parts
 
 PAGES_TOGETHER = 64  # pages of a site whose template is deduced at once
 LEAST_PAGES = 4  # different pages that a template needs as evidence
-LEAST_SHARE = 0.1  # share of the pages on which a class of blocks must recur
+LEAST_SHARE = 0.1  # share of the pages on which a class of blocks must recur; half of them inside articles
 LEAST_WORDS = 3  # words of a class that recurs on fewer than half of the pages
 PARAGRAPH = 200  # characters from which a block is a paragraph of prose
 
@@ -178,7 +178,8 @@ def template_blocks(pages: list[list[Block]]) -> set[Block]:
     enough = max(LEAST_PAGES, len(different) * LEAST_SHARE)
     classes: dict[tuple[tuple[int, int], ...], list[Block]] = defaultdict(list)
     for block, vector in seen.items():
-        if len(vector) >= enough:
+        # a sentence that some articles share is part of them
+        if len(vector) >= enough and not (block.in_content and 2 * len(vector) < len(different)):
             classes[tuple(vector)].append(block)
     places = [{b: i for i, b in enumerate(dict.fromkeys(p))} for p in different]
     recurring = {b for members in classes.values() for b in members}
