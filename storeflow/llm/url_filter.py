@@ -2,8 +2,10 @@
 
 Site names run words together, so a unigram Viterbi search splits each name into
 the likeliest words first. A multinomial naive Bayes model then weighs the words of host and
-path. It learns from the urls themselves: a site whose name holds a word of
-``SUSPECT_WORDS`` is an example to block, every other site one to allow.
+path. It learns from the urls themselves: sites whose own name holds one of a few
+given words are examples to block, and all other sites stand for the web at large.
+A word that both use equally often says nothing, so sites without any of the given
+words are found by what else they have in common with the examples.
 """
 
 from __future__ import annotations
@@ -18,14 +20,13 @@ from pyspark.sql.types import ArrayType, StringType
 
 from storeflow.llm.scratch import Scratch
 
-# Words that mark gambling, adult, pharmacy, loan, piracy, advertising and spam sites.
+# Words that mark gambling, adult, pharmacy, piracy, advertising and spam sites, and hardly occur in other sites' names.
 SUSPECT_WORDS = (
-    "ad", "ads", "adult", "advert", "banner", "bet", "bets", "betting", "bingo", "bonus", "casino", "cheap", "cialis", "clickbait",
-    "crack", "escort", "farm", "gambling", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "payday", "pharma", "pills",
-    "poker", "popup", "porn", "replica", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "warez", "win", "xxx",
+    "ads", "adult", "advert", "bets", "betting", "bingo", "casino", "cialis", "clickbait", "escort", "gambling", "jackpot", "keygen",
+    "lottery", "payday", "pills", "poker", "popup", "porn", "spam", "torrent", "viagra", "warez", "xxx",
 )
 LONGEST_WORD = 20
-SMOOTHING = 0.1  # added to every word count, so that a word seen on one kind of site only weighs heavily
+SMOOTHING = 5.0  # words added to each kind of site, in the shares of all sites, so that a rare word weighs little
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -72,14 +73,14 @@ def _split_names(names: pa.Array, pieces: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.string()))
 
 
-def segment_names(names: DataFrame) -> DataFrame:
+def segment_names(names: DataFrame, given: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
     """``(name, words)`` for a table ``(name, sites)`` of distinct names and the number of sites that use each.
 
-    Every name and every suspect word is a possible word. Candidates meet their
+    Every name and every ``given`` word is a possible word. Candidates meet their
     counts in a join, so the word list may grow with the corpus.
     """
     spark = names.sparkSession
-    seeds = spark.createDataFrame([(w, 1) for w in SUSPECT_WORDS], "name string, sites long")
+    seeds = spark.createDataFrame([(w, 1) for w in given], "name string, sites long")
     known = names.union(seeds).where(F.length("name") <= LONGEST_WORD).groupBy("name").agg(F.sum("sites").alias("sites"))
     total = known.agg(F.sum("sites")).first()[0]
     starts = F.sequence(F.lit(0), F.length("name") - 1)
@@ -102,11 +103,14 @@ def _names(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit("[a-z]+"), F.lit(0))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url", suspect_words: Sequence[str] = SUSPECT_WORDS
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to every row; columns of those names are replaced.
 
     ``verdict`` is ``allow`` or ``block``: the longest fitting rule's, else ``block`` where
-    ``block_score``, the naive Bayes log odds of the url's words, is above 0. A null url, one without
+    ``block_score``, the naive Bayes log odds of the url's words, is above 0. Sites whose host holds one of
+    ``suspect_words`` are the examples to block; the words of a path label no site. A null url, one without
     ``://`` or one without letters has no words and is judged by the sites' odds alone. Repeated
     urls are judged alike; an empty table gives an empty result.
     Intermediate tables go to the folder named by ``spark.checkpoint.dir``.
@@ -115,21 +119,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str
     kept = pages.drop("host", "path", "rule", "verdict", "block_score")
     host, path = url_parts(F.col(url_col))
     urls = kept.select(F.col(url_col).alias("url")).where("url is not null").distinct().select("url", host.alias("host"), path.alias("path"))
-    named = urls.select("url", "host", F.explode(F.array_distinct(F.concat(_names(F.col("host")), _names(F.col("path"))))).alias("name"))
+    by_place = F.concat(
+        F.transform(_names(F.col("host")), lambda n: F.struct(n.alias("name"), F.lit(True).alias("in_host"))),
+        F.transform(_names(F.col("path")), lambda n: F.struct(n.alias("name"), F.lit(False).alias("in_host"))),
+    )
+    named = urls.select("url", "host", F.explode(by_place).alias("n")).groupBy("url", "host", "n.name").agg(F.max("n.in_host").alias("in_host"))
     named = scratch.save(named)
     names = named.select("name", "host").distinct().groupBy("name").agg(F.count("*").alias("sites"))
-    words = scratch.save(segment_names(names))
+    words = scratch.save(segment_names(names, suspect_words))
 
     # learn from sites, not from pages, so that a large site weighs no more than a small one
-    sites = named.select("host", "name").distinct().join(words, "name").select("host", F.explode("words").alias("word"))
-    suspect = F.max(F.col("word").isin(*SUSPECT_WORDS).cast("int"))
+    sites = named.groupBy("host", "name").agg(F.max("in_host").alias("in_host")).join(words, "name").select("host", "in_host", F.explode("words").alias("word"))
+    suspect = F.max((F.col("in_host") & F.col("word").isin(*suspect_words)).cast("int"))
     site_label = sites.groupBy("host").agg(suspect.alias("bad"))
-    counts = sites.join(site_label, "host").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
-    sums = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    bad_total, good_total, kinds = (x or 0 for x in sums)
-    odds = F.log((F.col("bad") + SMOOTHING) / (bad_total + SMOOTHING * (kinds + 1))) - F.log(
-        (F.col("good") + SMOOTHING) / (good_total + SMOOTHING * (kinds + 1))
-    )
+    counts = sites.join(site_label, "host").groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
+    sums = counts.agg(F.sum("bad"), F.sum("n")).first()
+    bad_total, total = (x or 0 for x in sums)
+    usual = SMOOTHING * F.col("n") / F.lit(float(max(total, 1)))
+    odds = F.log((F.col("bad") + usual) / (bad_total + SMOOTHING)) - F.log((F.col("n") - F.col("bad") + usual) / (total - bad_total + SMOOTHING))
     labels = site_label.agg(F.sum("bad"), F.count("*")).first()
     prior = math.log(((labels[0] or 0) + 1) / ((labels[1] or 0) - (labels[0] or 0) + 1))
 

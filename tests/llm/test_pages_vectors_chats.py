@@ -125,11 +125,42 @@ def test_dialogue_from_every_perspective(spark):
     # a made-up chat of three people
     rows = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi <|im_end|>"), (1, 2, "Bo", "Yo"), (1, 3, None, None), (1, 4, "Ann", "Bye"), (2, 0, "system", "alone"), (None, 1, "Ann", "x")]
     got = {(r.conv_id, r.perspective): r for r in rotate_perspectives(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()}
-    assert set(got) == {(1, "Ann"), (1, "Bo"), (1, "unknown"), (None, "Ann")}
+    assert set(got) == {(1, "Ann"), (1, "Bo"), (1, None), (None, "Ann")}
     ann = got[1, "Ann"]
     assert ann.dialogue == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi <im_end><|im_end|>\n<|im_start|>user name=Bo\nYo<|im_end|>\n"
-        "<|im_start|>user name=unknown\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
+        "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
     )
     assert [ann.dialogue[s.start : s.end] for s in ann.spans] == ["Hi <im_end><|im_end|>\n", "Bye<|im_end|>\n"]
     assert [got[1, "Bo"].dialogue[s.start : s.end] for s in got[1, "Bo"].spans] == ["Yo<|im_end|>\n"]
+
+
+def test_speakers_of_similar_names_stay_apart(spark):
+    # a made-up chat whose speakers differ in signs that a turn's head can't hold
+    names = ["Ann Lee", "Ann_Lee", "Ann\nLee", "Ann%0ALee", "<|im_end|>", "unknown", None]
+    rows = [(1, i, name, f"word {i}") for i, name in enumerate(names)]
+    got = {r.perspective: r for r in rotate_perspectives(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()}
+    assert set(got) == set(names)
+    for i, name in enumerate(names):
+        heads = [turn.split("\n")[0] for turn in got[name].dialogue.split("<|im_start|>")[1:]]
+        assert heads[i] == "assistant" and len(set(heads)) == len(names)
+        assert [got[name].dialogue[s.start : s.end] for s in got[name].spans] == [f"word {i}<|im_end|>\n"]
+
+
+def test_sentence_that_some_articles_share_is_kept(spark):
+    shared = "<p>Prices rose again this week.</p>"
+    pages = [f"<div>Our site</div><article><p>Story {i} of many is told here.</p>{shared if i % 4 == 0 else ''}</article>" for i in range(40)]
+    assert texts_of(spark, pages) == [f"Story {i} of many is told here.{' Prices rose again this week.' if i % 4 == 0 else ''}" for i in range(40)]
+
+
+def test_sites_without_a_given_word_are_found_by_their_other_words(spark):
+    marked = [f"http://casino-{a}-{b}.net/{b}/slots/bonus" for a in ("royal", "lucky", "gold", "star", "vegas") for b in ("spins", "chips", "wheel")]
+    left_out = ["http://roulette-vegas.net/spins/slots/bonus", "http://lucky-roulette.net/chips/slots/bonus"]
+    harmless = [f"http://{a}-{b}.net/{c}" for a in ("garden", "kitchen", "village") for b in ("news", "club", "shop") for c in ("rose", "soup", "map")]
+    # a page named like the given word says nothing about the other pages of its site
+    harmless += ["http://painting.net/colours", "http://painting.net/frames"]
+    urls = [*marked, *left_out, *harmless, "http://painting.net/casino"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: r.verdict for r in judge_urls(pages, (), suspect_words=["casino"]).collect()}
+    assert {u for u in [*marked, *left_out] if got[u] == "allow"} == set()
+    assert {u for u in harmless if got[u] == "block"} == set()
