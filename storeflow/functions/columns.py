@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Wide enough for any money or age text seen in practice; text that does not
 # fit becomes null instead of failing the job.
@@ -50,6 +51,27 @@ def text_to_int_truncated(c: Column | str) -> Column:
     )
 
 
+def text_to_whole(c: Column | str, dtype: T.DataType) -> Column:
+    """The whole number a text spells, surrounding blanks ignored; null when it isn't one or doesn't fit ``dtype``.
+
+    A fraction of zeros is allowed, an exponent isn't.
+    """
+    col = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(col.rlike(r"^[+-]?[0-9]+(\.0+)?\z"), F.split_part(col, F.lit("."), F.lit(1)).try_cast(dtype))
+
+
+def text_to_cents(c: Column | str) -> Column:
+    """Like ``text_to_money``, for digits with an optional sign and fraction only."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(F.trim(col).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text_to_money(col))
+
+
+def text_to_date(c: Column | str) -> Column:
+    """The date of a text that is exactly ``yyyy-MM-dd``; null when there is no such day."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast("date"))
+
+
 def split_keep_empty(c: Column | str, separator: str = ",") -> Column:
     """Split at every literal ``separator``, keeping empty entries; null stays null."""
     col = F.col(c) if isinstance(c, str) else c

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.operators import plates, records, text
+from storeflow.operators import plates, records, text, trips
 from storeflow.plans.workspace import fresh_dir
 from storeflow.sources.tables import read_table
 from storeflow.sources.text import read_ordered_lines, write_ordered_lines
@@ -122,6 +122,18 @@ def plate_check_job(spark: SparkSession, root: str, out_dir: str | None = None)
     return stored.select("read_id", "camera_id", "read_at", "plate_upper", "valid", "plate_number", "region")
 
 
+def plate_reads_by_camera(spark: SparkSession, root: str) -> DataFrame:
+    """Reads, share of valid plates and distinct plates per camera and day."""
+    return trips.reads_by_camera(read_table(spark, root, "plate_reads"))
+
+
+def vehicle_trips_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Follows every vehicle from camera to camera and writes its trips."""
+    target = out_dir or fresh_dir(spark, "vehicle_trips")
+    trips.vehicle_trips(read_table(spark, root, "plate_reads")).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 CHECKED_READS_SCHEMA = (
     "read_id bigint, camera_id int, read_at timestamp, plate_upper string, plate_number string, region string, "
     "valid boolean"
@@ -237,6 +249,28 @@ SELECT DISTINCT read_id, camera_id, read_at, upper(plate_text) AS plate_upper,
 FROM plate_reads
 """
 
+PLATE_READS_BY_CAMERA_SQL = """
+WITH once AS (SELECT DISTINCT read_id, camera_id, CAST(read_at AS DATE) AS day, upper(plate_text) AS plate FROM plate_reads),
+judged AS (SELECT *, coalesce(regexp_matches(plate, """ + _PLATE + """), false) AS valid FROM once)
+SELECT camera_id, day, count(*) AS reads, count(*) FILTER (valid) / count(*) AS valid_share,
+       count(DISTINCT plate) FILTER (valid) AS distinct_plates
+FROM judged GROUP BY 1, 2
+"""
+
+VEHICLE_TRIPS_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT read_id, camera_id, read_at,
+         translate(regexp_extract(upper(plate_text), {_PLATE}), '{plates.CYRILLIC_PLATE_LETTERS}{trips.decimal_digits()[0]}',
+                   '{plates.LATIN_PLATE_LETTERS}{trips.decimal_digits()[1]}') AS vehicle
+  FROM plate_reads),
+marked AS (
+  SELECT *, coalesce(read_at - lag(read_at) OVER w > INTERVAL 12 HOURS, true) AS opens
+  FROM once WHERE vehicle != '' AND read_at IS NOT NULL WINDOW w AS (PARTITION BY vehicle ORDER BY read_at, read_id)),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY vehicle ORDER BY read_at, read_id) AS trip FROM marked)
+SELECT vehicle, min(read_at) AS trip_start, max(read_at) AS trip_end, count(*) AS reads, list(camera_id ORDER BY read_at, read_id) AS cameras
+FROM numbered GROUP BY vehicle, trip
+"""
+
 TEXT_SCAN_SQL = """
 WITH split AS (
   SELECT path,
