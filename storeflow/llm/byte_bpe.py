@@ -29,6 +29,8 @@ BATCH_BYTES = 32 << 20  # text whose distinct words are listed together
 SHORT_WORD = 64  # bytes
 
 _REST = 1 << 30  # as a length: all that follows
+_NO_MERGE = 1 << 32  # from here on, a pair's value is no token
+_FREE = 1 << 60  # a cell that no token owns
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -42,11 +44,11 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
-    """Which token two tokens merge to, as three arrays.
+    """Which token two tokens merge to, as two arrays.
 
-    Tokens a and b merge to ``merged[offsets[a] + b]`` if ``owner[offsets[a] + b]`` is a, else to none:
-    each left token's row of right tokens is laid into free cells of one shared space.
-    All are 32-bit, because a cast costs the fold more than a look-up.
+    Each left token's row of right tokens is laid into free cells of one shared space: the
+    upper half of ``cells[offsets[a] + b]`` is a if tokens a and b merge, and the lower half
+    is then the token they merge to.
     """
     rank = {t: i for i, t in enumerate(tokens)}
     rows: dict[int, list[tuple[int, int]]] = {}
@@ -68,7 +70,7 @@ def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
         offsets[left] = offset
         owner[offset + right] = left
         merges[offset + right] = merged
-    return {"offsets": offsets, "owner": owner, "merged": merges}
+    return {"offsets": offsets, "cells": np.where(owner < 0, _FREE, owner.astype(np.int64) << 32 | merges)}
 
 
 def _as_tokens(distinct: pa.Array, first_tokens: np.ndarray, tokens: pa.Array) -> pa.Array:
@@ -142,29 +144,26 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _merged(left: Column, right: Column) -> Column:
-    """The token that two adjacent tokens merge to, or null."""
-    cell = F.get("offsets", left) + right
-    return F.when(F.get("owner", cell) == left, F.get("merged", cell))
+    """The token that two adjacent tokens merge to, or a number from ``_NO_MERGE`` on."""
+    return F.get("cells", F.get("offsets", left) + right).bitwiseXOR(F.shiftleft(left.cast("long"), 32))
 
 
 def _pairs(ids: Column) -> Column:
     return F.zip_with(F.slice(ids, 1, F.size(ids) - 1), F.slice(ids, 2, _REST), _merged)
 
 
-def _lowest(pairs: Column) -> Column:
-    """The 1-based place of the leftmost pair of lowest rank, or null if none has a rank."""
-    return F.array_position(pairs, F.array_min(pairs)).cast("int")
-
-
 def _merge_short(word: Column) -> Column:
     """Merge one pair a turn, looking all pairs up anew: fastest for a usual word. A leading -1 marks the end."""
 
     def turn(ids: Column, _: Column) -> Column:
-        def merge(pairs: Column, at: Column) -> Column:
-            moved = F.transform(ids, lambda x, i: F.when(i == at, -1).when(i == at - 1, F.get(pairs, at - 1)).otherwise(x))
-            return F.when(at.isNull(), F.concat(F.array(F.lit(-1)), ids)).otherwise(F.array_remove(moved, -1))
+        def put(new: Column, at: Column) -> Column:
+            return F.array_remove(F.transform(ids, lambda x, i: F.when(i == at, -1).when(i == at - 1, new.cast("int")).otherwise(x)), -1)
+
+        def merge(pairs: Column, lowest: Column) -> Column:
+            leftmost = F.array_position(pairs, lowest).cast("int")
+            return F.when(lowest < _NO_MERGE, _let(leftmost, lambda at: put(lowest, at))).otherwise(F.concat(F.array(F.lit(-1)), ids))
 
-        merged = _let(_pairs(ids), lambda pairs: _let(_lowest(pairs), lambda at: merge(pairs, at)))
+        merged = _let(_pairs(ids), lambda pairs: _let(F.array_min(pairs), lambda lowest: merge(pairs, lowest)))
         return F.when((F.get(ids, F.lit(0)) == -1) | (F.size(ids) == 1), ids).otherwise(merged)
 
     return F.array_remove(F.aggregate(F.sequence(F.lit(1), F.size(word) - 1), word, turn), -1)
@@ -175,13 +174,14 @@ def _merge_long(word: Column) -> Column:
 
     The state's ``at`` is null while the next place is unknown, and 0 at the end.
     """
-    none = F.expr("cast(array() as array<int>)")
+    none = F.expr("cast(array() as array<long>)")
     start = F.struct(word.alias("ids"), _pairs(word).alias("pairs"), F.lit(None).cast("int").alias("at"))
 
     def turn(state: Column, _: Column) -> Column:
         ids, pairs, at = state["ids"], state["pairs"], state["at"]
-        find = F.struct(ids.alias("ids"), pairs.alias("pairs"), F.coalesce(_lowest(pairs), F.lit(0)).alias("at"))
-        new = F.get(pairs, at - 1)
+        lowest = F.array_min(pairs)
+        find = F.struct(ids.alias("ids"), pairs.alias("pairs"), F.when(lowest < _NO_MERGE, F.array_position(pairs, lowest).cast("int")).otherwise(0).alias("at"))
+        new = F.get(pairs, at - 1).cast("int")
         before = F.when(at > 1, F.concat(F.slice(pairs, 1, at - 2), F.array(_merged(F.get(ids, at - 2), new)))).otherwise(none)
         after = F.when(at + 1 < F.size(ids), F.concat(F.array(_merged(new, F.get(ids, at + 1))), F.slice(pairs, at + 2, _REST))).otherwise(none)
         merge = F.struct(
