@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import glob
 import io
 import os
 import random
@@ -112,3 +113,9 @@ def test_ordered_lines_keep_carriage_returns(spark, scratch):
     lines = spark.createDataFrame([("p", 1, "one\rtwo"), ("p", 2, "three\r")], "path string, position int, line string")
     write_ordered_lines(lines, "path", "position", "line", f"{scratch}/returns")
     assert sorted(map(tuple, read_ordered_lines(spark, f"{scratch}/returns", "path").collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_titles_of_digits_stay_as_written(spark, scratch):
+    write_file(f"{scratch}/films/a.csv", "film,studio,released,runtime\n007,1,7/4/1999,90\n1984,2,7/4/1999,90.0\n")
+    rows = read_film_exports(spark, f"{scratch}/films").orderBy("_row_id").collect()
+    assert [(r.film, r.studio, r.runtime) for r in rows] == [("007", "1", 90), ("1984", "2", 90)]
