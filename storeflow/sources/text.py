@@ -75,11 +75,14 @@ def write_ordered_lines(lines: DataFrame, key: str, position: str, line: str, ou
 
     Rows are hash-partitioned on the key, so each key's lines land in one
     task and one file, and sorted within the task; every line ends with a
-    line feed. Earlier output in ``out_dir`` is replaced.
+    line feed. Earlier output in ``out_dir`` is replaced. The number of tasks
+    is given, because many small files are little data that would else end up
+    in one task, and opening files is what takes the time.
     """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.select(key, position, line)
-        .repartition(key)
+        .repartition(tasks, key)
         .sortWithinPartitions(key, position)
         .select(key, F.col(line).alias("value"))
         .write.mode("overwrite")

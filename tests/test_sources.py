@@ -119,3 +119,11 @@ def test_titles_of_digits_stay_as_written(spark, scratch):
     write_file(f"{scratch}/films/a.csv", "film,studio,released,runtime\n007,1,7/4/1999,90\n1984,2,7/4/1999,90.0\n")
     rows = read_film_exports(spark, f"{scratch}/films").orderBy("_row_id").collect()
     assert [(r.film, r.studio, r.runtime) for r in rows] == [("007", "1", 90), ("1984", "2", 90)]
+
+
+def test_many_small_text_files_are_written_by_many_tasks(spark, scratch):
+    lines = spark.range(40).selectExpr("id AS file_id", "1 AS line_no", "'x' AS line")
+    write_ordered_lines(lines, "file_id", "line_no", "line", f"{scratch}/out")
+    files = glob.glob(f"{scratch}/out/file_id=*/part-*")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
