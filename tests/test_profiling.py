@@ -109,3 +109,21 @@ def test_positions_match_row_number_with_a_hot_group(spark):
 
     expected = df.select("g", "u", F.row_number().over(Window.partitionBy("g").orderBy("k", "u")).alias("pos"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_frequent_and_rare_values_find_their_entry(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "BROADCAST_VALUES", 4)
+    rows = spark.range(100).selectExpr("id", "CASE WHEN id < 60 THEN 'a' WHEN id < 70 THEN null WHEN id < 99 THEN concat('r', id % 10) END AS v")
+    table = rows.groupBy("v").count().selectExpr("v AS value", "count / 100 AS share", "CAST(count AS double) AS n")
+    got = profiling.join_by_value(rows, F.col("v"), table, "n", table.count())
+    assert got.columns == ["id", "v", "n"]
+    # 29 rare rows: r9 twice, all others three times
+    assert sorted((r.v or "", r.n) for r in got.collect()) == sorted(
+        [("a", 60.0)] * 60 + [("", 11.0)] * 11 + [(f"r{i}", 3.0) for i in range(9) for _ in range(3)] + [("r9", 2.0)] * 2)
+
+
+def test_score_correlation_equals_numpy(spark):
+    rows = [(float(i), None if i % 7 == 0 else float(i * i % 11), 1.0) for i in range(50)]
+    got = synthesis.score_correlation(spark.createDataFrame(rows, "a double, b double, c double").repartition(3), {})
+    a, b = [r[0] for r in rows], [r[1] or 0.0 for r in rows]
+    assert np.allclose(got, [[1, np.corrcoef(a, b)[0, 1], 0], [np.corrcoef(a, b)[0, 1], 1, 0], [0, 0, 1]])
