@@ -1,21 +1,21 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding of documents.
 
-Documents are split into words by the tokenizer's pattern, and the words of a
-batch of documents are listed once each. A fold over each distinct word's byte
-tokens merges the adjacent pair of lowest rank until no pair has a rank; the
-ranks stand in one array that the query carries as a constant. Documents then
-look their words up by position. Nothing is shuffled.
+Spark splits the documents into words by the tokenizer's pattern and hands them
+to Arrow batches. There each distinct word is merged once: in all words at the
+same time, the adjacent pair of lowest rank becomes one token, until no pair has
+a rank. Documents then look their words up by position. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +25,6 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_SPACES}\p{{L}}\p{{N}}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 )
-BATCH_BYTES = 32 << 20  # text whose distinct words are listed together
-SHORT_WORD = 64  # bytes
-
-_REST = 1 << 30  # as a length: all that follows
 _NO_MERGE = 1 << 32  # from here on, a pair's value is no token
 _FREE = 1 << 60  # a cell that no token owns
 
@@ -43,20 +39,32 @@ def read_ranks(path: str) -> list[bytes]:
     return tokens
 
 
-def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
-    """Which token two tokens merge to, as two arrays.
+@dataclass
+class MergeTable:
+    """Which token two tokens merge to.
 
     Each left token's row of right tokens is laid into free cells of one shared space: the
     upper half of ``cells[offsets[a] + b]`` is a if tokens a and b merge, and the lower half
-    is then the token they merge to.
+    is then the token they merge to. ``settled[t]`` tells that token t merges only to tokens
+    of higher rank, so that making one t can't come before making the next.
     """
+
+    offsets: np.ndarray
+    cells: np.ndarray
+    settled: np.ndarray
+
+
+def merge_table(tokens: list[bytes]) -> MergeTable:
+    """Lay out all pairs of tokens that are a token together."""
     rank = {t: i for i, t in enumerate(tokens)}
     rows: dict[int, list[tuple[int, int]]] = {}
+    settled = np.ones(len(tokens), bool)
     for token, merged in rank.items():
         for cut in range(1, len(token)):
             left, right = rank.get(token[:cut]), rank.get(token[cut:])
             if left is not None and right is not None:
                 rows.setdefault(left, []).append((right, merged))
+                settled[[part for part in (left, right) if part > merged]] = False
     pairs = sum(map(len, rows.values()))
     span = max(4 * pairs, 1024)
     owner, offsets, draw = np.full(span + len(tokens), -1, np.int32), np.zeros(len(tokens), np.int32), np.random.default_rng(1)
@@ -70,11 +78,11 @@ def merge_table(tokens: list[bytes]) -> dict[str, np.ndarray]:
         offsets[left] = offset
         owner[offset + right] = left
         merges[offset + right] = merged
-    return {"offsets": offsets, "cells": np.where(owner < 0, _FREE, owner.astype(np.int64) << 32 | merges)}
+    return MergeTable(offsets, np.where(owner < 0, _FREE, owner.astype(np.int64) << 32 | merges), settled)
 
 
-def _as_tokens(distinct: pa.Array, first_tokens: np.ndarray, tokens: pa.Array) -> pa.Array:
-    """Each word as the tokens of its bytes; one that is a token is that alone, since merging leads to every token."""
+def _as_tokens(distinct: pa.Array, first_tokens: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words' bytes, and how many each word has; one that is a token is that alone, since merging leads to every token."""
     _, ends, data = distinct.buffers()
     ends = np.frombuffer(ends, np.int64)[: len(distinct) + 1]
     raw = np.frombuffer(data, np.uint8)[: ends[-1]] if data else np.zeros(0, np.uint8)
@@ -84,156 +92,95 @@ def _as_tokens(distinct: pa.Array, first_tokens: np.ndarray, tokens: pa.Array) -
     kept[ends[:-1][ready]] = True
     values = first_tokens[raw]
     values[ends[:-1][ready]] = whole[ready]
-    bounds = np.concatenate([[0], np.cumsum(np.where(ready, 1, size))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[kept]))
+    return values[kept], np.where(ready, 1, size)
 
 
-def _word_list(ids: pa.ChunkedArray, words: pa.ChunkedArray, sizes: np.ndarray, first_tokens: np.ndarray, tokens: pa.Array) -> pa.RecordBatch:
-    """One row for many documents: distinct words as byte tokens, documents as word numbers."""
-    words = words.unify_dictionaries().combine_chunks()
-    lists = _as_tokens(words.dictionary.cast(pa.large_binary()), first_tokens, tokens)
-    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-    numbers = pa.ListArray.from_arrays(offsets, words.indices.cast(pa.int32()))
-    docs = pa.StructArray.from_arrays([ids.combine_chunks(), numbers], ["id", "words"])
-    row = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (lists, docs)]
-    return pa.RecordBatch.from_arrays(row, ["words", "docs"])
+def merge_words(ids: np.ndarray, sizes: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the tokens ``ids`` of many words, of which each has ``sizes``, lowest rank and leftmost first.
 
-
-def _list_words(first_tokens: np.ndarray, tokens: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Gather (document, words) into one row per ``BATCH_BYTES`` of text, however small the batches are."""
+    All words take a turn together. In a turn a word merges every place of its lowest pair, or only the
+    leftmost if the new token could merge on at a lower rank.
+    """
+    ids, kept, starts = ids.copy(), np.ones(len(ids), bool), np.cumsum(sizes) - sizes
+    place, size = np.flatnonzero(np.repeat(sizes > 1, sizes)), sizes[sizes > 1]
+    while len(size):
+        first, now = np.cumsum(size) - size, ids[place]
+        pairs = np.full(len(now), _NO_MERGE)
+        pairs[:-1] = table.cells[table.offsets[now[:-1]] + now[1:]] ^ (now[:-1].astype(np.int64) << 32)
+        pairs[first[1:] - 1] = _NO_MERGE  # the next word begins there
+        lowest = np.minimum.reduceat(pairs, first)
+        going = lowest < _NO_MERGE
+        at = np.flatnonzero(pairs == np.repeat(np.where(going, lowest, -1), size))
+        # of places that overlap, every other one from the left
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+        leftmost = np.diff(np.searchsorted(first, at, "right"), prepend=0) > 0
+        at = at[((at - run) % 2 == 0) & (table.settled[pairs[at]] | leftmost)]
+        ids[place[at]] = pairs[at]
+        kept[place[at + 1]] = False
+        stay = np.repeat(going, size)
+        stay[at + 1] = False
+        place, size = place[stay], np.add.reduceat(stay, first, dtype=np.int64)[going]
+    return ids[kept], np.add.reduceat(kept, starts, dtype=np.int64) if len(starts) else sizes
+
+
+def _bounds(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+
+
+def _encode_batches(table: MergeTable, first_tokens: np.ndarray, tokens: pa.Array, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn (document, words) into (document, tokens)."""
+
+    def encode(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        words = texts.flatten().dictionary_encode()
+        merged, sizes = merge_words(*_as_tokens(words.dictionary.cast(pa.large_binary()), first_tokens, tokens), table)
+        found = pa.ListArray.from_arrays(_bounds(sizes), pa.array(merged)).take(words.indices)
+        ends = found.offsets.take(_bounds(np.asarray(texts.value_lengths())))
+        return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(ends, found.values)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, words, sizes, held = [], [], [], 0
-
-        def gathered() -> pa.RecordBatch:
-            row = _word_list(pa.chunked_array(ids), pa.chunked_array(words), np.concatenate(sizes), first_tokens, tokens)
-            for kept in (ids, words, sizes):
-                kept.clear()
-            return row
-
         for batch in batches:
-            group = np.cumsum(np.asarray(batch.column(2))) // BATCH_BYTES
-            for lo, hi in zip(*_edges(group), strict=True):
-                part = batch.slice(lo, hi - lo)
-                size = int(np.asarray(part.column(2)).sum())
-                if ids and held + size > BATCH_BYTES:
-                    yield gathered()
-                    held = 0
-                # numbers and distinct words: a fraction of the words themselves; ids are copied out of the batch
-                ids.append(pa.concat_arrays([part.column(0), part.column(0).slice(0, 0)]))
-                words.append(part.column(1).flatten().dictionary_encode())
-                sizes.append(np.array(part.column(1).value_lengths()))
-                held += size
+            yield encode(batch.column(0), batch.column(1))
             # the next batch is read while this frame waits: hold nothing of the last one
-            batch = part = None
+            batch = None
             pa.default_memory_pool().release_unused()
-        if ids:
-            yield gathered()
 
     return run
 
 
-def _edges(group: np.ndarray) -> tuple[list[int], list[int]]:
-    starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist()] if len(group) else []
-    return starts, [*starts[1:], len(group)] if starts else []
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``use``."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _merged(left: Column, right: Column) -> Column:
-    """The token that two adjacent tokens merge to, or a number from ``_NO_MERGE`` on."""
-    return F.get("cells", F.get("offsets", left) + right).bitwiseXOR(F.shiftleft(left.cast("long"), 32))
-
-
-def _pairs(ids: Column) -> Column:
-    return F.zip_with(F.slice(ids, 1, F.size(ids) - 1), F.slice(ids, 2, _REST), _merged)
-
-
-def _merge_short(word: Column) -> Column:
-    """Merge one pair a turn, looking all pairs up anew: fastest for a usual word. A leading -1 marks the end."""
-
-    def turn(ids: Column, _: Column) -> Column:
-        def put(new: Column, at: Column) -> Column:
-            return F.array_remove(F.transform(ids, lambda x, i: F.when(i == at, -1).when(i == at - 1, new.cast("int")).otherwise(x)), -1)
-
-        def merge(pairs: Column, lowest: Column) -> Column:
-            leftmost = F.array_position(pairs, lowest).cast("int")
-            return F.when(lowest < _NO_MERGE, _let(leftmost, lambda at: put(lowest, at))).otherwise(F.concat(F.array(F.lit(-1)), ids))
-
-        merged = _let(_pairs(ids), lambda pairs: _let(F.array_min(pairs), lambda lowest: merge(pairs, lowest)))
-        return F.when((F.get(ids, F.lit(0)) == -1) | (F.size(ids) == 1), ids).otherwise(merged)
-
-    return F.array_remove(F.aggregate(F.sequence(F.lit(1), F.size(word) - 1), word, turn), -1)
-
-
-def _merge_long(word: Column) -> Column:
-    """Merge one pair every other turn and look up only the pairs beside it: for words of hundreds of bytes.
-
-    The state's ``at`` is null while the next place is unknown, and 0 at the end.
-    """
-    none = F.expr("cast(array() as array<long>)")
-    start = F.struct(word.alias("ids"), _pairs(word).alias("pairs"), F.lit(None).cast("int").alias("at"))
-
-    def turn(state: Column, _: Column) -> Column:
-        ids, pairs, at = state["ids"], state["pairs"], state["at"]
-        lowest = F.array_min(pairs)
-        find = F.struct(ids.alias("ids"), pairs.alias("pairs"), F.when(lowest < _NO_MERGE, F.array_position(pairs, lowest).cast("int")).otherwise(0).alias("at"))
-        new = F.get(pairs, at - 1).cast("int")
-        before = F.when(at > 1, F.concat(F.slice(pairs, 1, at - 2), F.array(_merged(F.get(ids, at - 2), new)))).otherwise(none)
-        after = F.when(at + 1 < F.size(ids), F.concat(F.array(_merged(new, F.get(ids, at + 1))), F.slice(pairs, at + 2, _REST))).otherwise(none)
-        merge = F.struct(
-            F.concat(F.slice(ids, 1, at - 1), F.array(new), F.slice(ids, at + 2, _REST)).alias("ids"),
-            F.concat(before, after).alias("pairs"),
-            F.lit(None).cast("int").alias("at"),
-        )
-        return F.when(at.isNull(), find).when(at == 0, state).otherwise(merge)
-
-    return F.aggregate(F.sequence(F.lit(1), 2 * F.size(word) - 1), start, turn, lambda state: state["ids"])
-
-
-def _merge_word(word: Column) -> Column:
-    """A word's tokens after all merges, lowest rank and leftmost first."""
-    size = F.size(word)
-    return F.when(size < 2, word).when(size <= SHORT_WORD, _merge_short(word)).otherwise(_merge_long(word))
-
-
 def encode_documents(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col`` and ``token_ids``, an array of ranks.
 
     The whole text is encoded, each match of the split pattern by itself and
     without special tokens. A null or empty text gives an empty array. Rows are
     independent: repeated and null ids are returned as they are, other columns are
-    ignored, and an empty table gives an empty result. The time for one word grows
-    with the square of its length; the time for a text with its length. A task holds
-    ``spark.sql.execution.arrow.maxBytesPerBatch`` of split texts at once: see ``small_batches``.
+    ignored, and an empty table gives an empty result. A long word takes a turn for
+    each token it is merged from, so random letters without a break cost up to the
+    square of their length. A task holds ``spark.sql.execution.arrow.maxBytesPerBatch``
+    of split texts at once: see ``small_batches``.
     """
-    spark = docs.sparkSession
     rank = {t: i for i, t in enumerate(tokens)}
     first = np.array([rank[bytes([b])] for b in range(256)], np.int32)
-    table = spark.createDataFrame(pa.table({name: [cells] for name, cells in merge_table(tokens).items()}))
-    id_type = docs.schema[id_col].dataType
-    split = docs.select(
-        F.col(id_col).alias("id"),
-        F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)).alias("words"),
-        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
-    )
-    listed = split.mapInArrow(_list_words(first, pa.array(tokens, pa.large_binary())), T.StructType([
-        T.StructField("words", T.ArrayType(T.ArrayType(T.IntegerType()))),
-        T.StructField("docs", T.ArrayType(T.StructType([T.StructField("id", id_type), T.StructField("words", T.ArrayType(T.IntegerType()))]))),
+    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
+    encode = _encode_batches(merge_table(tokens), first, pa.array(tokens, pa.large_binary()), [id_col, "token_ids"])
+    return docs.select(F.col(id_col), words.alias("words")).mapInArrow(encode, T.StructType([
+        T.StructField(id_col, docs.schema[id_col].dataType),
+        T.StructField("token_ids", T.ArrayType(T.IntegerType())),
     ]))
-    ranked = listed.withColumns({name: table.select(name).scalar() for name in table.columns})
-    encoded = F.transform("words", _merge_word)
-    written = _let(encoded, lambda by_number: F.transform(
-        "docs", lambda d: F.struct(d["id"].alias("id"), F.flatten(F.transform(d["words"], lambda i: F.get(by_number, i))).alias("token_ids"))
-    ))
-    return ranked.select(F.explode(written).alias("doc")).select(F.col("doc.id").alias(id_col), "doc.token_ids")
 
 
 def decode_documents(encoded: DataFrame, tokens: list[bytes], ids_col: str = "token_ids") -> DataFrame:
-    """Replace ``ids_col`` by ``decoded``, the concatenated bytes of its tokens; null ids give null."""
-    pieces = encoded.sparkSession.createDataFrame(pa.table({"pieces": [[t.hex() for t in tokens]]}))
-    joined = F.array_join(F.transform(ids_col, lambda i: F.get(F.col("token_pieces"), i)), "")
-    return encoded.withColumn("token_pieces", pieces.scalar()).withColumn("decoded", F.unhex(joined)).drop("token_pieces", ids_col)
+    """Replace ``ids_col`` by ``decoded``, the concatenated bytes of its tokens; null ids give null, unknown tokens nothing."""
+    pieces = pa.array(tokens, pa.binary())
+
+    @F.arrow_udf(T.BinaryType())
+    def decode(ids: pa.Array) -> pa.Array:
+        each = ids.flatten()
+        each = pc.if_else(pc.and_(pc.greater_equal(each, 0), pc.less(each, len(pieces))), each, None)
+        found = pieces.take(each)
+        _, ends, data = found.buffers()
+        at = _bounds(np.asarray(pc.fill_null(ids.value_lengths(), 0)))
+        joined = pa.array(np.frombuffer(ends, np.int32)[np.asarray(at)])
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, joined.buffers()[1], data])
+        return pc.if_else(ids.is_valid(), texts, None)
+
+    return encoded.withColumn("decoded", decode(ids_col)).drop(ids_col)
