@@ -40,7 +40,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if not filters.languages:
         return docs
     found = identify_language(_bare(docs), filters).where((F.col("lang_pred") != "und") & (F.col("lang_support") >= LEAST_SUPPORT))
-    return _whole(found.withColumn("lang", F.col("lang_pred")), docs)
+    with small_batches(spark):
+        return Scratch(spark, "languages").save(_whole(found.withColumn("lang", F.col("lang_pred")), docs))
 
 
 def different_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, `odd name` int, " + ", ".join(
@@ -50,3 +51,13 @@ def test_empty_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         left = stage(spark, left, "")
     assert left.count() == 0
+
+
+def test_languages_are_told_in_small_batches(spark, monkeypatch):
+    """36 MB of texts in one task; a batch's size stands in for its language."""
+    size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+    monkeypatch.setattr(corpus_pipeline, "identify_language", lambda docs, _: docs.withColumn("lang_pred", size("text").cast("string")).withColumn("lang_support", F.lit(1.0)))
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('ab ', 4000) AS text", "if(id = 0, 'aa', null) AS lang", "'web' AS source")
+    found = corpus_pipeline.known_languages(spark, docs, "")
+    assert found.count() == 3000
+    assert found.agg(F.max(F.col("lang").cast("long"))).first()[0] < 10 << 20
