@@ -4,7 +4,7 @@ Each task builds a filter of its documents' 64-bit fingerprints: the high bits
 (the quotient) name a run, and the run lists the sorted low bits (remainders)
 with their counts. Runs of one quotient merge without loss, whichever task made
 them. Only documents whose fingerprint was counted more than once go on to the
-comparison of whole texts; the others never leave their task as text.
+comparison of whole texts by their SHA-256, so no text leaves its task.
 """
 
 from __future__ import annotations
@@ -69,15 +69,6 @@ def _with_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [_normal_bytes(t.as_py()) for t in batch.column(1)]
-        prints = np.array([_fingerprint(hashlib.sha256(t).digest()) for t in texts], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(prints, pa.int64()), pa.array(texts, pa.binary())], ["id", "fingerprint", "content"]
-        )
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -91,18 +82,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     runs = source.select("text").mapInArrow(_build_filter, "quotient int, remainders array<long>, counts array<long>")
     repeated = runs.groupBy("quotient").applyInArrow(_merge_runs, "fingerprint long")
 
-    content = T.StructType([id_field, T.StructField("fingerprint", T.LongType()), T.StructField("content", T.BinaryType())])
+    digest = T.StructType([id_field, T.StructField("fingerprint", T.LongType()), T.StructField("text_sha256", T.StringType())])
+    digests = source.mapInArrow(_with_digest, digest)
     groups = (
-        source.mapInArrow(_with_text, content)
-        .join(repeated, "fingerprint")
-        .groupBy("content")
+        digests.join(repeated, "fingerprint")
+        .groupBy(F.col("text_sha256").alias("group_sha256"))
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
-        .select(F.sha2("content", 256).alias("group_sha256"), "keep_id", "group_size")
     )
-    digest = T.StructType([id_field, T.StructField("fingerprint", T.LongType()), T.StructField("text_sha256", T.StringType())])
     same_row = Window.partitionBy("id", "text_sha256").orderBy("fingerprint")
-    rows = source.mapInArrow(_with_digest, digest).withColumn("repeat", F.row_number().over(same_row))
+    rows = digests.withColumn("repeat", F.row_number().over(same_row))
     stays = F.col("group_size").isNull() | (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1))
     return rows.join(groups, F.col("text_sha256") == F.col("group_sha256"), "left").select(
         F.col("id").alias(id_col),
@@ -119,9 +108,11 @@ def _text_sha256(texts: pa.Array) -> pa.Array:
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``exact_duplicates`` keeps, one for each different text, with all their columns."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
-    marked = docs.withColumn("kept_text", _text_sha256(text_col))
-    same = F.col("kept_text") == F.col("kept_sha256")
-    found = marked.join(kept, same & F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
-    return found.dropDuplicates(["kept_text"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that ``exact_duplicates`` keeps, one for each different text, with all their columns.
+
+    Rows meet their verdict, and rows that repeat both id and text each other, by one key, so texts are shuffled once.
+    """
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.struct(F.col(id_col).alias("id"), "text_sha256").alias("kept_key"))
+    marked = docs.withColumn("kept_row", F.struct(F.col(id_col).alias("id"), _text_sha256(text_col).alias("text_sha256")))
+    found = marked.join(kept, F.col("kept_row") == F.col("kept_key"), "left_semi")
+    return found.dropDuplicates(["kept_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -25,7 +25,7 @@ class Scratch:
     def save(self, df: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
         path = f"{self.root}/{len(self._tables)}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         back = self.spark.read.schema(df.schema).parquet(path)
         self._tables.append((back, path))
         return back

@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ from storeflow.llm.words import mix, shingle_sets
 
 POOL_FACTOR = 1.6  # pool size over the usual prefix length
 BLOCK_SHINGLES = 400_000  # shingles of a group that one task compares with as many others
+FILTER_BITS = 27  # size of the bitmap of shared tokens, as a power of two
 
 
 def _least_overlap(n: int, percent: int) -> int:
@@ -146,10 +148,40 @@ def _link_block(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _bitmap(tokens: DataFrame) -> np.ndarray:
+    """A bit for each value of ``FILTER_BITS`` middle bits of a token, set if some row of ``tokens`` has that value."""
+    slot = F.shiftrightunsigned("token", 32).bitwiseAND(F.lit(2**FILTER_BITS - 1))
+    slots = tokens.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    words = slots.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    bitmap = np.zeros(2 ** (FILTER_BITS - 6), np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _likely_shared(bitmap: Broadcast[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each of a document's tokens whose bit is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column(2).flatten().to_numpy().view(np.uint64)
+            slot = (tokens >> np.uint64(32)) & np.uint64(2**FILTER_BITS - 1)
+            found = (bitmap.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            holder = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(holder), batch.column(1).take(holder), pa.array(tokens[found].view(np.int64))], ["node", "spare", "token"]
+            )
+
+    return run
+
+
 def _candidate_groups(sets: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
-    """``(center, node)``: documents sharing a first-order prefix token, grouped by its smallest holder."""
-    rows = sets.select("node", "spare", F.explode("tokens").alias("token"))
-    held = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    """``(center, node)``: documents sharing a first-order prefix token, grouped by its smallest holder.
+
+    Most tokens have one holder. A bitmap of the others, of fixed size, keeps nearly all of those out of the join.
+    """
+    held = scratch.save(sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
+    bitmap = sets.sparkSession.sparkContext.broadcast(_bitmap(held))
+    rows = sets.select("node", "spare", "tokens").mapInArrow(_likely_shared(bitmap), "node long, spare int, token long")
     pooled = F.expr(f"(token & 4294967295L) < {bound}L")
     shared = rows.join(held, "token").withColumn("pooled", pooled)
     by_rarity = Window.partitionBy("node").orderBy(F.desc("pooled"), "holders", "token")
@@ -205,11 +237,16 @@ def similar_documents(
     described = scratch.save(source.mapInArrow(_describe(shingle_words, percent, bound), T.StructType([
         T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()),
         T.StructField("spare", T.IntegerType()), T.StructField("tokens", T.ArrayType(T.LongType())),
-    ])))
+    ])).withColumn("place", F.monotonically_increasing_id()))
     filled = described.where("n_shingles > 0")
-    holders = scratch.save(filled.groupBy("set_key").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
+    holders = scratch.save(filled.groupBy("set_key").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.min("place").alias("first_place")
+    ))
     keys = holders.select(F.col("set_key").alias("node"), F.col("first_id").alias("id"))
-    once = filled.select(F.col("set_key").alias("node"), "spare", "tokens").dropDuplicates(["node"])
+    # each set once: the rows to leave out are few or narrow, so the tokens stay where they are
+    again = filled.select("set_key", "place").join(holders.select("set_key", "first_place"), "set_key").where("place > first_place")
+    again = scratch.save(again.select(F.col("place").alias("again")))
+    once = filled.join(sent_if_small(again), F.col("place") == F.col("again"), "left_anti").select(F.col("set_key").alias("node"), "spare", "tokens")
     groups = scratch.save(_candidate_groups(once, bound, scratch))
 
     sizes = holders.select(F.col("set_key").alias("node"), "n_shingles")
