@@ -127,3 +127,16 @@ def test_score_correlation_equals_numpy(spark):
     got = synthesis.score_correlation(spark.createDataFrame(rows, "a double, b double, c double").repartition(3), {})
     a, b = [r[0] for r in rows], [r[1] or 0.0 for r in rows]
     assert np.allclose(got, [[1, np.corrcoef(a, b)[0, 1], 0], [np.corrcoef(a, b)[0, 1], 1, 0], [0, 0, 1]])
+
+
+def test_rank_correlations_of_mostly_distinct_values_move_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "running_sum", None)  # sorting all distinct values took memory that grew with them
+    rows = spark.range(60_000).selectExpr(
+        "CAST(id AS double) AS a", "CAST(id + hash(id) % 40000 AS double) AS b", "IF(id % 3 = 0, null, greatest(id, 30000)) AS c", "1 AS d")
+    got = {(r.col_a, r.col_b): (r.pairs, r.spearman) for r in profiling.rank_correlations(rows, ["a", "b", "c", "d"]).collect()}
+    pdf = rows.toPandas()
+    for a, b in (("a", "b"), ("a", "c"), ("b", "c")):
+        both = pdf[[a, b]].dropna()
+        assert got[(a, b)][0] == len(both)
+        assert abs(got[(a, b)][1] - both[a].rank().corr(both[b].rank())) < 1e-5
+    assert got[("a", "d")] == (60_000, None) and got[("c", "d")] == (40_000, None)
