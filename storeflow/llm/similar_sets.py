op7_ngram_jaccard_join: leave out documents that share no prefix token

Symptom: Shuffled data grows faster than the documents: 138 MB for 0.10 GB of text, 882 MB for 0.51 GB.
Evidence: 5.7 million shared tokens were joined with their counts and sorted by document, though two thirds of the documents have prefixes filled with tokens that only they hold.
Fix: The task that picks out shared tokens also counts the places they have left in the prefix, and gives no rows for a document without any.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 464 -> 518 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 6487 -> 5378 s, shuffle 62.85 -> 26.58 GB, spill 2.72 -> 2.21 GB, read 16.96 -> 16.83 GB, longest task 121 -> 105 s, peak JVM execution memory of a task 1031 -> 1031 MB; with hot keys, at 0.6 GB of input CPU 2416 -> 2023 s, shuffle 0.38 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 306 -> 218 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -159,14 +159,20 @@ def _bitmap(tokens: DataFrame) -> np.ndarray:
 
 
 def _likely_shared(bitmap: Broadcast[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each of a document's tokens whose bit is set."""
+    """A row for each of a document's tokens whose bit is set.
+
+    Tokens that no other document holds come first in a prefix. A document whose prefix they fill meets no other and gives no rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = batch.column(2).flatten().to_numpy().view(np.uint64)
             slot = (tokens >> np.uint64(32)) & np.uint64(2**FILTER_BITS - 1)
             found = (bitmap.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-            holder = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[found])
+            document = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())
+            places = batch.column(1).to_numpy() + np.bincount(document[found], minlength=batch.num_rows)
+            found &= places[document] > 0
+            holder = pa.array(document[found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(holder), batch.column(1).take(holder), pa.array(tokens[found].view(np.int64))], ["node", "spare", "token"]
             )
