op7_ngram_jaccard_join: fewer candidates from tokens late in all prefixes

Symptom: Shuffled data still grows faster than the documents: 123 MB for 0.10 GB of text, 770 MB for 0.51 GB.
Evidence: Nearly half of it is whole shingle sets, sent to 94,126 places in groups of candidates. Most groups hold two documents that share one token by chance, and chance hits grow with the collection.
Fix: The smaller of two similar sets shares a token within a shorter prefix, so a token that comes late in the prefixes of all its holders no longer makes a group. The result stays exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 464 -> 518 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 6487 -> 5378 s, shuffle 62.85 -> 26.58 GB, spill 2.72 -> 2.21 GB, read 16.96 -> 16.83 GB, longest task 121 -> 105 s, peak JVM execution memory of a task 1031 -> 1031 MB; with hot keys, at 0.6 GB of input CPU 2416 -> 2023 s, shuffle 0.38 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 306 -> 218 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -10,7 +10,10 @@ must pass three such orders:
 
 The first order needs token counts, which the cluster takes over a fixed share
 of the token space (the *pool*): pool tokens come first, rare ones leading, and
-the other tokens follow by hash. Any fixed order keeps the join exact.
+the other tokens follow by hash. Any fixed order keeps the join exact. With a
+set of its own size or larger, a set shares more than ``t * n`` tokens, so one
+of them is in a shorter prefix: a token that all its holders have in the later
+places of their prefixes names no candidates either.
 Documents that share a first-order prefix token meet in a group named after
 the token's smallest holder; large groups are split into blocks that meet in
 pairs. Inside a block a search compares only documents not yet connected, under
@@ -44,6 +47,11 @@ def _least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def _least_overlap_with_larger(n: int, percent: int) -> int:
+    """Fewest shingles a set of n must share with any set of n or more at ``percent`` similarity or more."""
+    return -(-2 * percent * n // (100 + percent))
+
+
 def _in_pool(tokens: np.ndarray, bound: int) -> np.ndarray:
     return (tokens & np.uint64(0xFFFFFFFF)) < np.uint64(bound)
 
@@ -53,11 +61,14 @@ def _set_key(tokens: np.ndarray) -> int:
 
 
 def _describe(size: int, percent: int, bound: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: set size, set key, and the tokens that may stand in its first-order prefix."""
+    """Per document: set size, set key, and the tokens that may stand in its first-order prefix.
+
+    ``spare`` is the number of the prefix's places less those tokens in the pool; the last ``later`` places matter to smaller sets only.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, key, spare, lists = [], [], [], []
+            count, key, spare, later, lists = [], [], [], [], []
             for tokens in shingle_sets(batch.column(1), size):
                 n = len(tokens)
                 prefix = n - _least_overlap(n, percent) + 1 if n else 0
@@ -69,13 +80,14 @@ def _describe(size: int, percent: int, bound: int) -> Callable[[Iterator[pa.Reco
                 count.append(n)
                 key.append(_set_key(tokens))
                 spare.append(missing)
+                later.append(_least_overlap_with_larger(n, percent) - _least_overlap(n, percent))
                 lists.append(chosen)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)]).astype(np.int32)
             flat = np.concatenate([*lists, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(count, pa.int64()), pa.array(key, pa.int64()), pa.array(spare, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["id", "n_shingles", "set_key", "spare", "tokens"],
+                 pa.array(later, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+                ["id", "n_shingles", "set_key", "spare", "later", "tokens"],
             )
 
     return run
@@ -166,15 +178,16 @@ def _likely_shared(bitmap: Broadcast[np.ndarray]) -> Callable[[Iterator[pa.Recor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = batch.column(2).flatten().to_numpy().view(np.uint64)
+            tokens = batch.column("tokens").flatten().to_numpy().view(np.uint64)
             slot = (tokens >> np.uint64(32)) & np.uint64(2**FILTER_BITS - 1)
             found = (bitmap.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-            document = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())
-            places = batch.column(1).to_numpy() + np.bincount(document[found], minlength=batch.num_rows)
+            document = np.repeat(np.arange(batch.num_rows), batch.column("tokens").value_lengths().to_numpy())
+            places = batch.column("spare").to_numpy() + np.bincount(document[found], minlength=batch.num_rows)
             found &= places[document] > 0
             holder = pa.array(document[found])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(holder), batch.column(1).take(holder), pa.array(tokens[found].view(np.int64))], ["node", "spare", "token"]
+                [*(batch.column(c).take(holder) for c in ("node", "spare", "later")), pa.array(tokens[found].view(np.int64))],
+                ["node", "spare", "later", "token"],
             )
 
     return run
@@ -187,18 +200,20 @@ def _candidate_groups(sets: DataFrame, bound: int, scratch: Scratch) -> DataFram
     """
     held = scratch.save(sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
     bitmap = sets.sparkSession.sparkContext.broadcast(_bitmap(held))
-    rows = sets.select("node", "spare", "tokens").mapInArrow(_likely_shared(bitmap), "node long, spare int, token long")
+    rows = sets.select("node", "spare", "later", "tokens").mapInArrow(_likely_shared(bitmap), "node long, spare int, later int, token long")
     pooled = F.expr(f"(token & 4294967295L) < {bound}L")
     shared = rows.join(held, "token").withColumn("pooled", pooled)
     by_rarity = Window.partitionBy("node").orderBy(F.desc("pooled"), "holders", "token")
     # of the prefix's places, those not taken by tokens no other document holds
     places = F.col("spare") + F.count_if("pooled").over(Window.partitionBy("node"))
+    early = ~F.col("pooled") | (F.col("place") <= F.col("places") - F.col("later"))
     prefix = scratch.save(
         shared.withColumns({"place": F.row_number().over(by_rarity), "places": places})
         .where("not pooled or place <= places")
-        .select("token", "node")
+        .select("token", "node", early.alias("early"))
     )
-    centers = prefix.groupBy("token").agg(F.min("node").alias("center"), F.count("*").alias("holders")).where("holders > 1")
+    centers = prefix.groupBy("token").agg(F.min("node").alias("center"), F.count("*").alias("holders"), F.max("early").alias("early"))
+    centers = centers.where("holders > 1 and early").select("token", "center")
     return prefix.join(centers, "token").select("center", "node").distinct()
 
 
@@ -242,7 +257,7 @@ def similar_documents(
     id_type = source.schema["id"].dataType
     described = scratch.save(source.mapInArrow(_describe(shingle_words, percent, bound), T.StructType([
         T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()),
-        T.StructField("spare", T.IntegerType()), T.StructField("tokens", T.ArrayType(T.LongType())),
+        T.StructField("spare", T.IntegerType()), T.StructField("later", T.IntegerType()), T.StructField("tokens", T.ArrayType(T.LongType())),
     ])).withColumn("place", F.monotonically_increasing_id()))
     filled = described.where("n_shingles > 0")
     holders = scratch.save(filled.groupBy("set_key").agg(
@@ -252,7 +267,7 @@ def similar_documents(
     # each set once: the rows to leave out are few or narrow, so the tokens stay where they are
     again = filled.select("set_key", "place").join(holders.select("set_key", "first_place"), "set_key").where("place > first_place")
     again = scratch.save(again.select(F.col("place").alias("again")))
-    once = filled.join(sent_if_small(again), F.col("place") == F.col("again"), "left_anti").select(F.col("set_key").alias("node"), "spare", "tokens")
+    once = filled.join(sent_if_small(again), F.col("place") == F.col("again"), "left_anti").select(F.col("set_key").alias("node"), "spare", "later", "tokens")
     groups = scratch.save(_candidate_groups(once, bound, scratch))
 
     sizes = holders.select(F.col("set_key").alias("node"), "n_shingles")
