@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.functions.columns import ASCII_LETTER_PATTERN, WORD_PATTERN, count_char
+from storeflow.functions.columns import ASCII_LETTERS_PATTERN, WORD_PATTERN, count_char
 
 
 def letters(body: Column) -> Column:
-    return (F.length(body) - F.length(F.regexp_replace(body, ASCII_LETTER_PATTERN, ""))).cast("long")
+    return (F.length(body) - F.length(F.regexp_replace(body, ASCII_LETTERS_PATTERN, ""))).cast("long")
 
 
 def words(body: Column) -> Column:

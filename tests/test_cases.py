@@ -97,14 +97,19 @@ def test_split_keeps_empty_entries(spark):
 
 def test_text_counts(spark):
     # made-up file bodies for the test
-    df = spark.createDataFrame([(1, "é ab\tc\n1"), (2, ""), (3, "x\x0by\r\nz"), (4, "Привет мир\n\n")],
-                               "file_id bigint, body string")
+    df = spark.createDataFrame([(1, "é ab\tc\n1"), (2, ""), (3, "x\x0by\r\nz"), (4, "Привет мир\n\n"),
+                                (5, "Ab" * 100_000 + "é1z"), (6, None)], "file_id bigint, body string")
     got = {r.file_id: (r.letters, r.words, r.lines) for r in text.text_stats(df).collect()}
-    assert got == {1: (3, 4, 1), 2: (0, 0, 0), 3: (3, 3, 1), 4: (0, 2, 2)}
+    assert got == {1: (3, 4, 1), 2: (0, 0, 0), 3: (3, 3, 1), 4: (0, 2, 2), 5: (200_001, 1, 0), 6: (None, None, None)}
     report = text.text_stats(df).where("file_id = 1").first().report
     assert report == "Input file contains:\n3 letters\n4 words\n1 lines\n"
 
 
+def test_letters_are_taken_out_in_whole_runs(spark, capsys):
+    text.text_letter_count(spark.createDataFrame([(1, "abc")], "file_id bigint, body string")).explain()
+    assert "[A-Za-z]+" in capsys.readouterr().out
+
+
 def test_lines_split_only_at_line_feeds(spark):
     df = spark.createDataFrame([("a", "x\r\ny\n"), ("b", ""), ("c", "\n"), ("d", "p\n\nq")], "path string, body string")
     got = sorted((r.path, r.line_no, r.line) for r in text.explode_lines(df, "body", ["path"]).collect())
